@@ -8,7 +8,8 @@ A plain window over `session_id` would send a whole session to one task, and
 one session (a crawler, say) may hold a large share of the log.  So the order
 is computed in two levels.  Rows are first split into chunks of one session
 and one minute of `action_time`, and numbered inside each chunk.  A small table
-of one row per chunk (its size and first page) is then ordered per session,
+of one row per chunk (its size and first page, aggregated straight from the
+scan) is then ordered per session,
 which yields each chunk's offset in its session and the first page of the
 next chunk.  The one row per chunk that has no successor inside its chunk
 takes that next chunk's first page.  The per-session table grows with the
@@ -35,17 +36,19 @@ def next_actions(actions: DataFrame, keep: Sequence[str] = (), chunk_chars: int
     ordered by `seq`; identical repeated rows are interchangeable.
     """
     cols = ["session_id", "action_time", "seq", "page_id", *[c for c in keep if c not in ("session_id", "action_time", "seq", "page_id")]]
-    rows = actions.select(*cols, F.substring("action_time", 1, chunk_chars).alias("_chunk"))
+    base = actions.select(*cols, F.substring("action_time", 1, chunk_chars).alias("_chunk"))
     in_chunk = Window.partitionBy("session_id", "_chunk").orderBy("action_time", "seq")
-    rows = rows.withColumns(
+    rows = base.withColumns(
         {
             "_pos": F.row_number().over(in_chunk),
             "_next": F.lead("page_id").over(in_chunk),
         }
     )
-    chunks = rows.groupBy("session_id", "_chunk").agg(
+    # The chunk summary comes straight from the scan through a partial
+    # aggregate, so only one row per chunk and task is shuffled for it.
+    chunks = base.groupBy("session_id", "_chunk").agg(
         F.count("*").alias("_size"),
-        F.max(F.when(F.col("_pos") == 1, F.col("page_id"))).alias("_first_page"),
+        F.min_by("page_id", F.struct("action_time", "seq")).alias("_first_page"),
     )
     by_session = Window.partitionBy("session_id").orderBy("_chunk")
     chunks = chunks.select(

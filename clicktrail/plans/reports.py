@@ -17,13 +17,14 @@ from clicktrail.operators import categories as cat
 from clicktrail.operators import estimates, pagerank, paths, products, quality
 from clicktrail.operators import funnel as fun
 from clicktrail.operators import sessions as ses
-from clicktrail.plans import ingest, jobs, sinks
+from clicktrail.plans import incremental, ingest, jobs, sinks
 from clicktrail.runtime import work_folder
 from clicktrail.sources import log_lines, tables
 
 TOP_N = 10
 SINGLE_CATEGORY = 1
 ODD_INPUTS_LIST = "odd_inputs"
+FILES_PER_RUN = 4
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,3 +259,19 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     change text, and read back."""
     report = cat.top_categories(_actions(spark, data_dir), TOP_N)
     return sinks.write_report(report, work_folder(spark, "report"), "csv")
+
+
+def incremental_ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the delivered files a few at a time, in arrival order, until all
+    are loaded, and returns the action table of the recorded runs."""
+    loader = incremental.IncrementalIngest(spark, work_folder(spark, "incremental-ingest"))
+    loader.run(_lines(spark, data_dir), FILES_PER_RUN)
+    return loader.actions()
+
+
+def upsert_daily_category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the delivered files run by run (one run per arrival day) into the
+    per-day category table and returns the table."""
+    metrics = incremental.DailyCategoryMetrics(spark, work_folder(spark, "daily-category-metrics"))
+    metrics.run_all(_lines(spark, data_dir))
+    return metrics.table()
