@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 FORMATS = ("parquet", "csv", "json")
 
 # CSV written and read with the same options, so text survives byte for byte:
-# no trimming, quotes doubled, line breaks inside values allowed.
+# no trimming, quotes doubled, line breaks inside values allowed, and NULL
+# written as the marker `\N` so that it reads back apart from empty text.
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -15,15 +16,12 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
-    "nullValue": None,
-    "emptyValue": '""',
+    "nullValue": "\\N",
 }
 
 
 def _options(fmt: str) -> dict[str, str]:
-    if fmt == "csv":
-        return {k: v for k, v in _CSV_OPTIONS.items() if v is not None}
-    return {}
+    return dict(_CSV_OPTIONS) if fmt == "csv" else {}
 
 
 def write_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:
