@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.operators.categories import category_metrics
-from clicktrail.plans.ingest import PARTITION_COLUMN, typed_rows
-from clicktrail.sources.log_lines import PARSED_COLUMNS, malformed_lines
+from clicktrail.plans.ingest import accepted_rows, quarantined_rows, typed_rows, write_ingest
+from clicktrail.sources.log_lines import PARSED_COLUMNS
 
 _MANIFEST_SCHEMA = T.StructType(
     [
@@ -48,16 +48,16 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 class IncrementalIngest:
     """Loads delivered files into `state_dir` in arrival order, a few per run.
 
-    Layout below `state_dir`: `actions/run_id=<r>/log_date=<d>/` (typed rows),
-    `quarantine/run_id=<r>/` (malformed lines) and `loaded_files/` (the record:
-    one row per loaded file with the run that loaded it).
+    Layout below `state_dir`: `lines/run_id=<r>/status=accepted/log_date=<d>/`
+    (the action table), `lines/run_id=<r>/status=quarantined/` (the
+    quarantine), both written in one pass per run, and `loaded_files/` (the
+    record: one row per loaded file with the run that loaded it).
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir
-        self.actions_path = os.path.join(state_dir, "actions")
-        self.quarantine_path = os.path.join(state_dir, "quarantine")
+        self.lines_path = os.path.join(state_dir, "lines")
         self.manifest_path = os.path.join(state_dir, "loaded_files")
 
     def loaded_files(self) -> DataFrame:
@@ -84,12 +84,7 @@ class IncrementalIngest:
             [(r["file_name"], r["arrived_at"], run_id) for r in chosen], _MANIFEST_SCHEMA
         )
         run_lines = lines.join(F.broadcast(picked.select("file_name")), "file_name", "left_semi")
-        typed_rows(run_lines).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
-            os.path.join(self.actions_path, f"run_id={run_id}")
-        )
-        malformed_lines(run_lines).write.mode("overwrite").parquet(
-            os.path.join(self.quarantine_path, f"run_id={run_id}")
-        )
+        write_ingest(run_lines, os.path.join(self.lines_path, f"run_id={run_id}"))
         if record:
             picked.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return len(chosen)
@@ -103,17 +98,17 @@ class IncrementalIngest:
             runs += 1
         return runs
 
-    def _committed(self, path: str) -> DataFrame:
+    def _committed(self) -> DataFrame:
         runs = self.loaded_files().select("run_id").distinct()
-        table = self.spark.read.option("basePath", path).parquet(path)
+        table = self.spark.read.option("basePath", self.lines_path).parquet(self.lines_path)
         return table.join(F.broadcast(runs), "run_id", "left_semi").drop("run_id")
 
     def actions(self) -> DataFrame:
         """The action table: rows of recorded runs only."""
-        return self._committed(self.actions_path).select(*PARSED_COLUMNS)
+        return accepted_rows(self._committed()).select(*PARSED_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self._committed(self.quarantine_path)
+        return quarantined_rows(self._committed())
 
 
 _CONTRIBUTION_SCHEMA = T.StructType(

@@ -2,8 +2,11 @@
 
 Valid lines go to an action table partitioned by their log date; malformed
 lines go, with their file name, line number, text and reason, to a quarantine
-table.  Together they cover every input line exactly once, which the ingest
-checks before it returns.
+table.  Both come from one pass: every line is classified in one projection
+and the result is written once, partitioned by status, so the action table is
+the `status=accepted` folder and the quarantine the `status=quarantined` one.
+Together they cover every input line exactly once, which the ingest checks
+before it returns.
 """
 
 from __future__ import annotations
@@ -11,15 +14,18 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.sources.log_lines import PARSED_COLUMNS, malformed_lines, valid_actions
+from clicktrail.runtime import spread
+from clicktrail.sources.log_lines import ACCEPTED, PARSED_COLUMNS, QUARANTINED, classify_lines
 
 # Partition column of the action table: the log date field with any byte-order
 # mark removed, so that it is a clean folder name; `date` keeps the exact text.
 PARTITION_COLUMN = "log_date"
 
+QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
+
 
 @dataclass(frozen=True)
 class IngestResult:
@@ -30,41 +36,65 @@ class IngestResult:
     lines: int
 
 
-def order_key() -> F.Column:
+def order_key() -> Column:
     """Orders rows with equal action time by their place in the log."""
     return F.struct("file_name", "line_no")
 
 
-def typed_rows(lines: DataFrame) -> DataFrame:
-    """Valid lines as typed rows with `seq` (file, line) and the partition value."""
-    rows = valid_actions(lines)
-    return rows.withColumns(
+def ingest_rows(lines: DataFrame) -> DataFrame:
+    """All lines classified, with `seq` (file, line) and the partition value."""
+    return classify_lines(lines).withColumns(
         {
             "seq": order_key(),
-            PARTITION_COLUMN: F.regexp_replace("date", "\ufeff", ""),
+            PARTITION_COLUMN: F.when(F.col("status") == ACCEPTED, F.regexp_replace("date", "\ufeff", "")),
         }
     )
 
 
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """The valid lines only, as typed rows with `seq` and the partition value."""
+    return ingest_rows(lines).where(F.col("status") == ACCEPTED).drop("status", "reason", "line")
+
+
+def write_ingest(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Writes all classified lines to `path`, partitioned by status and log date."""
+    ingest_rows(spread(lines)).write.mode(mode).partitionBy("status", PARTITION_COLUMN).parquet(path)
+
+
+def accepted_rows(table: DataFrame) -> DataFrame:
+    return table.where(F.col("status") == ACCEPTED).drop("status", "reason", "line")
+
+
+def quarantined_rows(table: DataFrame) -> DataFrame:
+    return table.where(F.col("status") == QUARANTINED).select(*QUARANTINE_COLUMNS)
+
+
 def ingest_action_log(lines: DataFrame, out_dir: str) -> IngestResult:
-    """Loads all lines: the action table at `out_dir/actions`, the quarantine at
-    `out_dir/quarantine`; raises if accepted plus quarantined rows miss a line."""
-    actions_path = os.path.join(out_dir, "actions")
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    typed_rows(lines).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(actions_path)
-    malformed_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    """Loads all lines below `out_dir`: the action table at
+    `out_dir/lines/status=accepted`, the quarantine at
+    `out_dir/lines/status=quarantined`; raises if together they miss a line."""
+    path = os.path.join(out_dir, "lines")
+    write_ingest(lines, path)
     spark = lines.sparkSession
-    accepted = spark.read.parquet(actions_path).count()
-    quarantined = spark.read.parquet(quarantine_path).count()
+    written = spark.read.parquet(path)
+    counts = {r["status"]: r["count"] for r in written.groupBy("status").count().collect()}
+    accepted, quarantined = counts.get(ACCEPTED, 0), counts.get(QUARANTINED, 0)
     total = lines.count()
     if accepted + quarantined != total:
         raise RuntimeError(f"ingest lost lines: {accepted} accepted + {quarantined} quarantined != {total}")
-    return IngestResult(actions_path, quarantine_path, accepted, quarantined, total)
+    return IngestResult(
+        os.path.join(path, f"status={ACCEPTED}"), os.path.join(path, f"status={QUARANTINED}"),
+        accepted, quarantined, total,
+    )
 
 
 def read_actions(spark: SparkSession, actions_path: str) -> DataFrame:
     """The typed action table as written by the ingest (partition column dropped)."""
-    return spark.read.parquet(actions_path).drop(PARTITION_COLUMN)
+    return spark.read.parquet(actions_path).drop(PARTITION_COLUMN, "reason", "line")
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    return spark.read.parquet(quarantine_path).select(*QUARANTINE_COLUMNS)
 
 
 def ingested_rows(spark: SparkSession, result: IngestResult) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from clicktrail.runtime import checkpoint_root
+
 FORMATS = ("parquet", "csv", "json")
 
 # CSV written and read with the same options, so text survives byte for byte:
@@ -43,8 +45,13 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", verify: bool =
     """Writes a report and returns it read back from the folder.
 
     With `verify`, the read-back rows are compared with the result as
-    multisets (both differences must be empty) and a mismatch raises.
+    multisets (both differences must be empty) and a mismatch raises.  The
+    result is checkpointed to the shared folder first, so the analysis behind
+    it runs once for the write and the comparison.
     """
+    if verify:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint()
     write_result(df, path, fmt)
     back = read_result(df, path, fmt)
     if verify:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -53,3 +53,17 @@ def local_session(app_name: str = "clicktrail", cores: str = "*") -> SparkSessio
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """`df` redistributed round-robin over all cores when it arrives in fewer
+    partitions than there are cores (a few large unsplittable files, say).
+
+    Per-line work such as parsing then runs on every core.  Input that already
+    spans enough partitions, as any large log does, is returned unchanged, so
+    no shuffle is added where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -60,6 +60,30 @@ def validated_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumn("_parts", parts).withColumn("reason", failure_reason(F.col("_parts")))
 
 
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+
+
+def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every line with its `status` (accepted or quarantined), its `reason`, its
+    typed fields, and its text when quarantined, all from one projection.
+
+    One projection and no filter, so the line is split and each integer field
+    checked once per line; writers partition the result by `status` to fill the
+    action table and the quarantine in a single pass.
+    """
+    parts = line_fields("line")
+    reason = failure_reason(parts)
+    return lines.select(
+        "file_name",
+        "line_no",
+        *keep,
+        F.when(reason.isNull(), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)).alias("status"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
+        *typed_fields(parts),
+    )
+
+
 def read_log_lines(lines: DataFrame) -> DataFrame:
     """Every line as `value`, untouched, with `seq`: a unique BIGINT position
     that increases with `file_name` (by code point) and then `line_no`.

@@ -1,10 +1,11 @@
 """Continuous ingest of arriving log files into the typed action table.
 
-Two queries read the same stream of delivered lines: one appends the valid
-lines to the action table, partitioned by log date, and one appends the
-malformed lines to the quarantine.  Both write through Spark's Parquet file
-sink, whose commit log makes every micro-batch visible exactly once, and
-each resumes from its own checkpoint after a stop.
+One query classifies each arriving line and appends it through Spark's
+Parquet file sink, partitioned by status and log date: the
+`status=accepted` part is the action table, the `status=quarantined` part
+the quarantine.  The sink's commit log makes every micro-batch visible
+exactly once, and the query resumes from its checkpoint after a stop.
+Readers go through the sink's root folder, where that log lives.
 """
 
 from __future__ import annotations
@@ -13,44 +14,37 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.plans.ingest import PARTITION_COLUMN, typed_rows
-from clicktrail.sources.log_lines import PARSED_COLUMNS, malformed_lines
+from clicktrail.plans.ingest import PARTITION_COLUMN, accepted_rows, ingest_rows, quarantined_rows
+from clicktrail.sources.log_lines import PARSED_COLUMNS
 
 
 class StreamIngest:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
-        self.actions_path = os.path.join(state_dir, "actions")
-        self.quarantine_path = os.path.join(state_dir, "quarantine")
-        self.checkpoints = os.path.join(state_dir, "checkpoints")
+        self.lines_path = os.path.join(state_dir, "lines")
+        self.checkpoint = os.path.join(state_dir, "checkpoint")
 
     def start(self, lines: DataFrame, available_now: bool = True):
         trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-        accepted = (
-            typed_rows(lines).writeStream.format("parquet")
-            .partitionBy(PARTITION_COLUMN)
-            .option("path", self.actions_path)
-            .option("checkpointLocation", os.path.join(self.checkpoints, "actions"))
+        return (
+            ingest_rows(lines).writeStream.format("parquet")
+            .partitionBy("status", PARTITION_COLUMN)
+            .option("path", self.lines_path)
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )
-        quarantined = (
-            malformed_lines(lines).writeStream.format("parquet")
-            .option("path", self.quarantine_path)
-            .option("checkpointLocation", os.path.join(self.checkpoints, "quarantine"))
-            .trigger(**trigger)
-            .start()
-        )
-        return accepted, quarantined
 
     def run(self, lines: DataFrame) -> None:
         """Ingests what has arrived, then stops."""
-        for query in self.start(lines):
-            query.awaitTermination()
+        self.start(lines).awaitTermination()
+
+    def _table(self) -> DataFrame:
+        return self.spark.read.parquet(self.lines_path)
 
     def actions(self) -> DataFrame:
         """The committed action rows (the sink's log hides uncommitted files)."""
-        return self.spark.read.parquet(self.actions_path).select(*PARSED_COLUMNS)
+        return accepted_rows(self._table()).select(*PARSED_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path)
+        return quarantined_rows(self._table())

@@ -107,4 +107,4 @@ def test_stream_ingest_exactly_once(spark, tmp_path):
     ingest.run(log_line_stream(spark, landing))  # a rerun with nothing new adds nothing
     assert same(ingest.actions(), valid_actions(lines).select(*PARSED_COLUMNS))
     assert ingest.quarantine().count() == 2
-    assert os.path.isdir(os.path.join(str(tmp_path / "state"), "actions", "log_date=2024-03-01"))
+    assert os.path.isdir(os.path.join(str(tmp_path / "state"), "lines", "status=accepted", "log_date=2024-03-01"))
