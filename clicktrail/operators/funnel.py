@@ -203,7 +203,7 @@ def page_conversion_per_funnel(actions: DataFrame, funnels: DataFrame) -> DataFr
     """Conversion rates of every valid funnel of a funnel table, from one scan
     of the actions: the pair counts are computed once and joined to all steps."""
     steps = funnel_steps(funnels).select("funnel_id", "from_page", "to_page").distinct()
-    counted = with_views(page_pair_counts(actions)).join(F.broadcast(steps), ["from_page", "to_page"])
+    counted = with_views(page_pair_counts(actions)).join(steps, ["from_page", "to_page"])
     return with_flow(_rates(counted)).select("funnel_id", *CONVERSION_COLUMNS)
 
 

@@ -20,10 +20,10 @@ def top_clicked_products(raw: DataFrame, n: int = 10) -> DataFrame:
     return top_n(counts, (F.desc("click_count"), F.asc("product_id")), n).select("rank", "product_id", "click_count")
 
 
-def top_products_per_category(raw: DataFrame, categories: DataFrame, n: int = 10) -> DataFrame:
+def top_products_per_category(raw: DataFrame, categories: DataFrame, n: int = 10, bounded: bool = False) -> DataFrame:
     """For each listed category, the `n` products clicked most within it."""
     counts = (
-        clicks_in_categories(raw, categories)
+        clicks_in_categories(raw, categories, bounded)
         .groupBy(F.col("click_category_id").alias("category_id"), F.col("click_product_id").alias("product_id"))
         .agg(F.count("*").alias("click_count"))
     )

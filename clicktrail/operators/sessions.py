@@ -48,14 +48,17 @@ def matched_categories(categories: DataFrame, text_col: str = "category_id", kee
     )
 
 
-def clicks_in_categories(raw: DataFrame, categories: DataFrame) -> DataFrame:
+def clicks_in_categories(raw: DataFrame, categories: DataFrame, bounded: bool = False) -> DataFrame:
     """Click rows whose category is one of `categories` (text ids, see
     `matched_categories`); each row once however many texts match it.
 
-    `categories` is a short list, broadcast to every task as the build side of
-    a semi join; callers pass a list whose size they know to be small.
+    With `bounded` (the caller knows the list is short, such as a top-n
+    result) the list is broadcast as the build side of the semi join.
+    Otherwise Spark picks the join from the list's measured size.
     """
-    wanted = F.broadcast(matched_categories(categories))
+    wanted = matched_categories(categories)
+    if bounded:
+        wanted = F.broadcast(wanted)
     return clicks(raw).join(wanted, F.col("click_category_id") == wanted["category_id"], "left_semi")
 
 
@@ -73,12 +76,13 @@ def rank_sessions(counts: DataFrame, n: int = 10, by: tuple[str, ...] = ("catego
     return ranked.select(*by, "rank", "session_id", "click_count")
 
 
-def top_sessions_per_category(raw: DataFrame, categories: DataFrame, n: int = 10) -> DataFrame:
+def top_sessions_per_category(raw: DataFrame, categories: DataFrame, n: int = 10, bounded: bool = False) -> DataFrame:
     """For each listed category, the `n` sessions that clicked it most.
 
-    Categories without clicks have no rows.  Any number of categories is ranked.
+    Categories without clicks have no rows.  Any number of categories is
+    ranked; `bounded` is passed on to `clicks_in_categories`.
     """
-    return rank_sessions(category_session_clicks(clicks_in_categories(raw, categories)), n)
+    return rank_sessions(category_session_clicks(clicks_in_categories(raw, categories, bounded)), n)
 
 
 def top_sessions_every_category(raw: DataFrame, n: int = 10) -> DataFrame:
@@ -102,7 +106,7 @@ def top_sessions_for_lists(raw: DataFrame, lists: DataFrame, n: int = 10) -> Dat
     """
     listed = matched_categories(lists, keep=("list_name",))
     ranked = top_sessions_per_category(raw, listed.select(F.col("category_id").cast("string")), n)
-    return ranked.join(F.broadcast(listed), "category_id").select(
+    return ranked.join(listed, "category_id").select(
         "list_name", "category_id", "rank", "session_id", "click_count"
     )
 

@@ -101,7 +101,7 @@ class IncrementalIngest:
     def _committed(self) -> DataFrame:
         runs = self.loaded_files().select("run_id").distinct()
         table = self.spark.read.option("basePath", self.lines_path).parquet(self.lines_path)
-        return table.join(F.broadcast(runs), "run_id", "left_semi").drop("run_id")
+        return table.join(runs, "run_id", "left_semi").drop("run_id")
 
     def actions(self) -> DataFrame:
         """The action table: rows of recorded runs only."""

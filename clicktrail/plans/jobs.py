@@ -38,7 +38,7 @@ def category_session_top10_job(lines: DataFrame, out_dir: str, n: int = TOP_N, f
     categories; the leaders are computed in the same job."""
     actions = _load(lines, out_dir)
     leaders = top_categories(actions, n).select("category_id")
-    report = top_sessions_per_category(actions, leaders, n)
+    report = top_sessions_per_category(actions, leaders, n, bounded=True)
     return write_report(report, os.path.join(out_dir, "report"), fmt)
 
 

@@ -90,7 +90,7 @@ def category_session_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_sessions_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = _actions(spark, data_dir)
     leaders = cat.top_categories(actions, TOP_N).select("category_id")
-    return ses.top_sessions_per_category(actions, leaders, TOP_N)
+    return ses.top_sessions_per_category(actions, leaders, TOP_N, bounded=True)
 
 
 def top_sessions_every_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def top_clicked_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = _actions(spark, data_dir)
     leaders = cat.top_categories(actions, TOP_N).select("category_id")
-    return products.top_products_per_category(actions, leaders, TOP_N)
+    return products.top_products_per_category(actions, leaders, TOP_N, bounded=True)
 
 
 def top_search_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
