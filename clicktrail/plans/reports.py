@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators import actions as act
 from clicktrail.operators import categories as cat
-from clicktrail.operators import estimates, pagerank, paths, products, quality
+from clicktrail.operators import estimates, pagerank, paths, products, quality, traffic
 from clicktrail.operators import funnel as fun
 from clicktrail.operators import sessions as ses
 from clicktrail.plans import incremental, ingest, jobs, sinks
@@ -137,6 +137,14 @@ def page_exit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.page_exit_rates(_actions(spark, data_dir))
 
 
+def page_entry_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.page_entry_rates(_actions(spark, data_dir))
+
+
+def hourly_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.hourly_page_views(_actions(spark, data_dir))
+
+
 def funnel_page_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fun.funnel_page_actions(_actions(spark, data_dir))
 

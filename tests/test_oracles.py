@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clicktrail.operators import actions, categories, funnel, paths, products, quality, sessions
+from clicktrail.operators import actions, categories, funnel, paths, products, quality, sessions, traffic
 from clicktrail.plans import incremental, jobs, reports
 from clicktrail.sources import log_lines
 
@@ -56,6 +56,8 @@ CASES = {
     "category_session_top10_job": jobs.CATEGORY_SESSION_TOP10_JOB_SQL,
     "page_conversion_job": jobs.PAGE_CONVERSION_JOB_SQL,
     "write_report": categories.TOP_CATEGORIES_SQL,
+    "page_entry_rates": traffic.PAGE_ENTRY_RATES_SQL,
+    "hourly_page_views": traffic.HOURLY_PAGE_VIEWS_SQL,
 }
 
 # Slower runs of many small jobs: checked on one folder only.
