@@ -36,7 +36,10 @@ def next_actions(actions: DataFrame, keep: Sequence[str] = (), chunk_chars: int
     ordered by `seq`; identical repeated rows are interchangeable.
     """
     cols = ["session_id", "action_time", "seq", "page_id", *[c for c in keep if c not in ("session_id", "action_time", "seq", "page_id")]]
-    base = actions.select(*cols, F.substring("action_time", 1, chunk_chars).alias("_chunk"))
+    # The chunk key is never NULL, so both uses of the windowed rows below plan
+    # to the same exchange and Spark shuffles the rows once.
+    chunk = F.coalesce(F.substring("action_time", 1, chunk_chars), F.lit(""))
+    base = actions.select(*cols, chunk.alias("_chunk"))
     in_chunk = Window.partitionBy("session_id", "_chunk").orderBy("action_time", "seq")
     rows = base.withColumns(
         {
@@ -44,11 +47,11 @@ def next_actions(actions: DataFrame, keep: Sequence[str] = (), chunk_chars: int
             "_next": F.lead("page_id").over(in_chunk),
         }
     )
-    # The chunk summary comes straight from the scan through a partial
-    # aggregate, so only one row per chunk and task is shuffled for it.
-    chunks = base.groupBy("session_id", "_chunk").agg(
+    # Summarised from the windowed rows, which are already partitioned by chunk,
+    # so this aggregate adds no shuffle.
+    chunks = rows.groupBy("session_id", "_chunk").agg(
         F.count("*").alias("_size"),
-        F.min_by("page_id", F.struct("action_time", "seq")).alias("_first_page"),
+        F.max(F.when(F.col("_pos") == 1, F.col("page_id"))).alias("_first_page"),
     )
     by_session = Window.partitionBy("session_id").orderBy("_chunk")
     chunks = chunks.select(
