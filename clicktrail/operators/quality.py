@@ -11,7 +11,8 @@ def late_rows_by_date(raw: DataFrame) -> DataFrame:
     largest delay in calendar days (0 when none is late)."""
     action_day = F.substring("action_time", 1, 10)
     late = action_day < F.col("date")
-    delay = F.datediff(F.to_date("date"), F.to_date(action_day))
+    # `try_to_date`: a malformed date text gives no delay instead of failing the job.
+    delay = F.datediff(F.try_to_date(F.col("date")), F.try_to_date(action_day))
     return raw.groupBy("date").agg(
         F.count("*").alias("total_rows"),
         F.count_if(late).alias("late_rows"),

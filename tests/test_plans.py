@@ -54,3 +54,9 @@ def test_session_order_never_windows_a_whole_session_over_rows(no_aqe):
     # The only row-level window is partitioned by session and minute chunk.
     row_windows = [line for line in text.splitlines() if "Window [lead(page_id" in line]
     assert row_windows and all("_chunk" in line.split("windowspecdefinition(")[1].split(",")[1] for line in row_windows)
+
+
+def test_page_conversion_scans_and_shuffles_the_rows_once(no_aqe):
+    text = plan(reports.page_conversion(no_aqe, data_dir("sf0.001")))
+    assert text.count("FileScan parquet") == 1
+    assert "ReusedExchange" in text
