@@ -16,6 +16,7 @@ they belong to and a rerun changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Sequence
 
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 
 from clicktrail.operators.categories import category_metrics
 from clicktrail.plans.ingest import accepted_rows, quarantined_rows, typed_rows, write_ingest
+from clicktrail.runtime import checkpoint_root
 from clicktrail.sources.log_lines import PARSED_COLUMNS
 
 _MANIFEST_SCHEMA = T.StructType(
@@ -68,14 +70,18 @@ class IncrementalIngest:
         files = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
         return files.join(self.loaded_files().select("file_name"), "file_name", "left_anti")
 
-    def run_once(self, lines: DataFrame, files_per_run: int, record: bool = True) -> int:
+    def run_once(self, lines: DataFrame, files_per_run: int, record: bool = True, pending: DataFrame | None = None) -> int:
         """Loads the next `files_per_run` pending files; returns how many it took.
 
         With `record=False` the run writes its output but stops before its
-        record, as a run that was cut off would.
+        record, as a run that was cut off would.  `pending` may hold a file
+        list computed earlier (files recorded since are skipped again here).
         """
-        batch = self.pending_files(lines).orderBy("arrived_at", "file_name").limit(files_per_run)
-        chosen = batch.collect()
+        if pending is None:
+            pending = self.pending_files(lines)
+        else:
+            pending = pending.join(self.loaded_files().select("file_name"), "file_name", "left_anti")
+        chosen = pending.orderBy("arrived_at", "file_name").limit(files_per_run).collect()
         if not chosen:
             return 0
         done = self.loaded_files().agg(F.max("run_id")).first()[0]
@@ -83,17 +89,24 @@ class IncrementalIngest:
         picked = self.spark.createDataFrame(
             [(r["file_name"], r["arrived_at"], run_id) for r in chosen], _MANIFEST_SCHEMA
         )
-        run_lines = lines.join(F.broadcast(picked.select("file_name")), "file_name", "left_semi")
+        # At most `files_per_run` names: the filter reaches the Parquet scan.
+        run_lines = lines.where(F.col("file_name").isin([r["file_name"] for r in chosen]))
         write_ingest(run_lines, os.path.join(self.lines_path, f"run_id={run_id}"))
         if record:
             picked.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return len(chosen)
 
     def run(self, lines: DataFrame, files_per_run: int, max_runs: int | None = None) -> int:
-        """Runs until every delivered file is loaded (or `max_runs` runs)."""
+        """Runs until every delivered file is loaded (or `max_runs` runs).
+
+        The list of delivered files (one row per file) is taken once and
+        checkpointed; each run then reads only the lines of its own files.
+        """
+        checkpoint_root(self.spark)
+        pending = self.pending_files(lines).checkpoint()
         runs = 0
         while max_runs is None or runs < max_runs:
-            if not self.run_once(lines, files_per_run):
+            if not self.run_once(lines, files_per_run, pending=pending):
                 break
             runs += 1
         return runs
@@ -143,34 +156,40 @@ class DailyCategoryMetrics:
         self.contributions_path = os.path.join(state_dir, "contributions")
         self.daily_path = os.path.join(state_dir, "daily")
 
-    def apply_run(self, lines: DataFrame, run: str) -> list[str]:
-        """Merges the lines of one run; returns the days it touched."""
+    def apply_run(self, lines: DataFrame, run: str) -> None:
+        """Merges the lines of one run in two jobs: the run's own counts are
+        written, then the days they touch are recomputed from all runs'
+        counts and replace those days (and only those) in the table."""
         rows = typed_rows(lines).withColumn("day", F.substring("action_time", 1, 10))
         counts = category_metrics(rows, by=("day",)).withColumn("run", F.lit(run))
         # Replace only this run's folders: a rerun rewrites the same contribution.
         counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "run").parquet(
             self.contributions_path
         )
-        touched = sorted(r["day"] for r in counts.select("day").distinct().collect())
-        if touched:
-            contributions = self.spark.read.schema(_CONTRIBUTION_SCHEMA).parquet(self.contributions_path)
-            merged = (
-                contributions.where(F.col("day").isin(touched))
-                .groupBy("day", "category_id")
-                .agg(*[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")])
-            )
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
-                self.daily_path
-            )
-        return touched
+        contributions = self.spark.read.schema(_CONTRIBUTION_SCHEMA).parquet(self.contributions_path)
+        touched = contributions.where(F.col("run") == run).select("day").distinct()
+        merged = (
+            contributions.join(touched, "day", "left_semi")
+            .groupBy("day", "category_id")
+            .agg(*[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")])
+        )
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
+            self.daily_path
+        )
 
     def run_all(self, lines: DataFrame, runs: Sequence[str] | None = None) -> None:
-        """Processes the lines in runs by UTC arrival day, in day order."""
-        by_day = lines.withColumn("_run", arrival_day())
+        """Processes the lines in runs by UTC arrival day, in day order.
+
+        Each run selects its lines by an `arrived_at` range, which the Parquet
+        scan can use to skip data that arrived on other days.
+        """
         if runs is None:
-            runs = sorted(r["_run"] for r in by_day.select("_run").distinct().collect())
+            runs = sorted(r[0] for r in lines.select(arrival_day().alias("d")).distinct().collect())
         for run in runs:
-            self.apply_run(by_day.where(F.col("_run") == run).drop("_run"), run)
+            start = dt.datetime.strptime(run, "%Y-%m-%d").replace(tzinfo=dt.timezone.utc)
+            end = start + dt.timedelta(days=1)
+            in_run = (F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end))
+            self.apply_run(lines.where(in_run), run)
 
     def table(self) -> DataFrame:
         daily = _read_or_empty(self.spark, self.daily_path, _DAILY_SCHEMA)
