@@ -144,3 +144,11 @@ def test_empty_log_gives_empty_results_with_schemas(spark):
 def test_golden_log_has_no_malformed_line(spark):
     assert malformed_lines(lines_frame(spark, GOLDEN_LOG.splitlines())).count() == 0
     assert valid_actions(lines_frame(spark, GOLDEN_LOG.splitlines())).where(F.col("session_id") == "c").count() == 3
+
+
+def test_percent_text_rounds_half_even_without_leading_zero(spark):
+    from clicktrail.functions.fields import percent_text
+
+    rates = [0.005, 0.03125, 0.09375, 0.5, 1.0, 1 / 3]
+    got = [r[0] for r in spark.createDataFrame([(r,) for r in rates], "rate double").select(percent_text("rate")).collect()]
+    assert got == [".50%", "3.12%", "9.38%", "50.00%", "100.00%", "33.33%"]
