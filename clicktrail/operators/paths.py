@@ -8,8 +8,8 @@ A plain window over `session_id` would send a whole session to one task, and
 one session (a crawler, say) may hold a large share of the log.  So the order
 is computed in two levels.  Rows are first split into chunks of one session
 and one minute of `action_time`, and numbered inside each chunk.  A small table
-of one row per chunk (its size and first page, aggregated straight from the
-scan) is then ordered per session,
+of one row per chunk (its size and first page, summarised from the numbered
+rows without another shuffle of them) is then ordered per session,
 which yields each chunk's offset in its session and the first page of the
 next chunk.  The one row per chunk that has no successor inside its chunk
 takes that next chunk's first page.  The per-session table grows with the
