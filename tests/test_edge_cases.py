@@ -152,3 +152,21 @@ def test_percent_text_rounds_half_even_without_leading_zero(spark):
     rates = [0.005, 0.03125, 0.09375, 0.5, 1.0, 1 / 3]
     got = [r[0] for r in spark.createDataFrame([(r,) for r in rates], "rate double").select(percent_text("rate")).collect()]
     assert got == [".50%", "3.12%", "9.38%", "50.00%", "100.00%", "33.33%"]
+
+
+def test_invalid_funnels_are_reported_by_id(spark):
+    from clicktrail.operators.funnel import invalid_funnels
+    from clicktrail.sources.tables import page_funnels
+
+    from .conftest import data_dir
+
+    funnels = page_funnels(spark, data_dir("sf0.01"))
+    bad = {r["funnel_id"]: r["pages"] for r in invalid_funnels(funnels).collect()}
+    texts = {r["funnel_id"]: r["pages"] for r in funnels.collect()}
+    expected = {
+        i: t for i, t in texts.items()
+        if any(not (e.lstrip("+-").isdigit() and e.lstrip("+-").isascii() and e[:1] not in (" ",)) for e in t.split(","))
+    }
+    assert bad == expected and bad
+    steps = {r["funnel_id"] for r in funnel_steps(funnels).collect()}
+    assert not steps & set(bad)
