@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import exact_dedup, fingerprints, language, licenses, mixing, pieces, toxicity
+from clicktrail.llm import (
+    anchor_dedup, exact_dedup, fingerprints, language, licenses, mixing, pieces, suffix_dedup, toxicity,
+)
 from clicktrail.llm.columns import word_count
 from clicktrail.sources.tables import read_table
 
@@ -83,3 +85,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", held_out.alias("held_out"), toxicity.toxicity_score(model)("text").alias("score"),
     ).withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur before."""
+    cut = suffix_dedup.remove_repeated_strings(documents(spark, data_dir, "doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere."""
+    cut = anchor_dedup.remove_repeated_passages(documents(spark, data_dir, "doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
