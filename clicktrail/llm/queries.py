@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import (
-    anchor_dedup, exact_dedup, fingerprints, language, licenses, mixing, pieces, suffix_dedup, toxicity,
+    anchor_dedup, exact_dedup, fingerprints, language, licenses, mixing, near_dedup, pieces, suffix_dedup, toxicity,
 )
 from clicktrail.llm.columns import word_count
 from clicktrail.sources.tables import read_table
@@ -87,6 +87,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_dedup.near_duplicates(documents(spark, data_dir, "doc_id", "text"))
+
+
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur before."""
     cut = suffix_dedup.remove_repeated_strings(documents(spark, data_dir, "doc_id", "text"))
