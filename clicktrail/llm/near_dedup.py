@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.components import connected_components
-from clicktrail.llm.repeats import NO_ID, RANGES_PER_PARTITION
+from clicktrail.llm.repeats import NO_ID
 from clicktrail.llm.text_hashes import (
     byte_values, mix, prefix_sums, span_hashes, text_of, text_pieces, word_spans,
 )
@@ -295,8 +295,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMIL
     Repeated rows are repeated in the result.  Rows without an id count as one
     document.
     """
-    spark = docs.sparkSession
-    n_ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text")
     sets = docs.mapInArrow(sets_of(words), SETS).checkpoint()
 

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm.text_hashes import text_pieces
 
-# Ranges of hash values for each shuffle partition.
-RANGES_PER_PARTITION = 4
+# So many settled sites travel together.
+SETTLED_ROWS = 1 << 15
 # Null ids take this one while documents are matched.
 NO_ID = -(1 << 63)
 
@@ -47,7 +47,8 @@ class Sites:
     count: np.ndarray
     repeated: np.ndarray
 
-    TYPES = {"core": np.uint64, "stretch": np.uint64, "doc": np.int64, "start": np.int64,
+    # Half of the stretch's hash is enough beside the whole one of the core.
+    TYPES = {"core": np.uint64, "stretch": np.uint32, "doc": np.int64, "start": np.int32,
              "count": np.int32, "repeated": np.bool_}
 
     def __getitem__(self, rows) -> Sites:
@@ -115,11 +116,15 @@ def compare_in_task(parts: list[Sites], n_ranges: int, keep_first: bool) -> pa.R
     sent = sites[sample]
     if not keep_first:
         sent.repeated = covered[sample]
-    rows = list(packed(sent, ((sent.core >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64), False))
+    ranges = ((sent.core >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
+    order = np.lexsort((sent.start, sent.doc, ranges))  # neighbours of one document compress well
+    rows = list(packed(sent[order], ranges[order], False))
     # Settled sites go anywhere, so a frequent core doesn't fill one range.
-    settled = Sites.joined([sites[covered & ~(sample & ~np.bool_(keep_first))], sites[open_ & ~sample]])
-    settled.repeated = np.arange(len(settled)) < (covered & ~(sample & ~np.bool_(keep_first))).sum()
-    rows.extend(packed(settled, np.arange(len(settled)) * n_ranges // max(1, len(settled)), True))
+    done = covered & ~(sample & ~np.bool_(keep_first))
+    settled = Sites.joined([sites[done], sites[open_ & ~sample]])
+    settled.repeated = np.arange(len(settled)) < done.sum()
+    somewhere = int(sent.core[0] % np.uint64(n_ranges)) if len(sent) else 0
+    rows.extend(packed(settled, (somewhere + np.arange(len(settled)) // SETTLED_ROWS) % n_ranges, True))
     return pa.RecordBatch.from_pylist(rows, pa.schema([
         ("range", pa.int32()), ("settled", pa.bool_()), *((name, pa.binary()) for name in Sites.TYPES)]))
 
@@ -135,6 +140,7 @@ def compare_range(table: pa.Table, keep_first: bool) -> pa.Table:
     sites, covered, open_, _ = compare(Sites(*(read(name, False) for name in Sites.TYPES)), keep_first)
     out = {name: np.concatenate([getattr(sites, name)[covered], getattr(sites, name)[open_], read(name, True)])
            for name in ("doc", "start", "count")}
+    out["start"] = out["start"].astype(np.int64)
     state = np.concatenate([np.ones(covered.sum(), bool), np.zeros(open_.sum(), bool), read("repeated", True)])
     return pa.table({**out, "covered": state}, schema=pa.schema(
         [("doc", pa.int64()), ("start", pa.int64()), ("count", pa.int32()), ("covered", pa.bool_())]))
@@ -158,8 +164,7 @@ def repeated_windows(docs: DataFrame, find_sites: SiteFinder, find_windows: Wind
 
     Documents are known by `doc`; a repeated row of the table is the same document.
     """
-    spark = docs.sparkSession
-    n_ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def sites_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
