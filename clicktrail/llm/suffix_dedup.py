@@ -30,7 +30,7 @@ WINDOW = 100
 
 
 def core_length(window: int) -> int:
-    return max(1, window // 4)
+    return max(1, window // 2)
 
 
 def least_from(values: np.ndarray, width: int) -> np.ndarray:
