@@ -155,6 +155,16 @@ def not_ruled_out(parity: list[bytes], size: np.ndarray, others: list[bytes], ot
     return out
 
 
+def set_hashes(owner: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of each text's whole set; equal sets have equal ones."""
+    sums = np.zeros(n, np.uint64), np.zeros(n, np.uint64)
+    begins = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[:len(owner)])
+    for k, out in enumerate(sums):
+        if len(begins):
+            out[owner[begins]] = np.add.reduceat(mix(hashes, 31 + k), begins)
+    return sums
+
+
 SETS = "doc long, size int, parity binary, hash long, hash2 long"
 SIGNED = "range int, doc binary, sign binary"
 MET = "a long, b long, n int"
@@ -165,11 +175,7 @@ def sets_of(words: int):
         for batch in batches:
             for first, n, owner, hashes in shingle_sets(batch.column(1), words):
                 sizes = np.bincount(owner, minlength=n)
-                sums = [np.zeros(n, np.uint64), np.zeros(n, np.uint64)]
-                begins = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[:len(owner)])
-                for k, out in enumerate(sums):
-                    if len(begins):
-                        out[owner[begins]] = np.add.reduceat(mix(hashes, 31 + k), begins)
+                sums = set_hashes(owner, hashes, n)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, n), pa.array(sizes, pa.int32()),
                     pa.array(parities(owner, hashes, sizes), pa.binary()),
@@ -182,12 +188,19 @@ def signed_sets(words: int, similarity: int, n_ranges: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            docs, signs = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            texts, signs = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            sums = np.zeros((2, len(ids)), np.uint64)
             for first, n, owner, hashes in shingle_sets(batch.column(1), words):
                 text, sign = signatures(owner, hashes, np.bincount(owner, minlength=n), similarity)
-                docs.append(ids[first + text])
+                texts.append(first + text)
                 signs.append(sign)
-            docs, signs = np.concatenate(docs), np.concatenate(signs)
+                sums[:, first:first + n] = set_hashes(owner, hashes, n)
+            # Of equal sets only the one with the least id signs.
+            order = np.lexsort((ids, sums[1], sums[0]))
+            signing = np.ones(len(ids), dtype=bool)
+            signing[order[1:]] = (np.diff(sums[:, order], axis=1) != 0).any(axis=0)
+            texts, signs = np.concatenate(texts), np.concatenate(signs)
+            docs, signs = ids[texts[signing[texts]]], signs[signing[texts]]
             ranges = ((signs >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
             order = np.argsort(ranges, kind="stable")
             cuts = np.searchsorted(ranges[order], np.arange(n_ranges + 1))
@@ -212,9 +225,17 @@ def groups_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return doc, sign, begins[sizes > 1], sizes[sizes > 1]
 
 
-def small_groups(table: pa.Table) -> pa.Table:
-    """The pairs of documents in groups of up to SMALL_GROUP, and how often they meet."""
+def meetings(table: pa.Table) -> pa.Table:
+    """What one range of signatures shows: MET rows.
+
+    For groups of up to SMALL_GROUP documents, each pair (a, b) and how often it
+    meets; for larger ones their members, with the group as a, and n = 0.
+    """
     doc, sign, begins, sizes = groups_of(table)
+    large, large_sizes = begins[sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]
+    member = np.repeat(large - (np.cumsum(large_sizes) - large_sizes), large_sizes) + np.arange(large_sizes.sum())
+    group = table["range"][0].as_py() * (1 << 32) + np.repeat(large, large_sizes)
+
     a, b, n = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     begins, sizes = begins[sizes <= SMALL_GROUP], sizes[sizes <= SMALL_GROUP]
     for apart in range(1, SMALL_GROUP):
@@ -232,37 +253,42 @@ def small_groups(table: pa.Table) -> pa.Table:
     a, b, n = a[order], b[order], n[order]
     first = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[:len(a)])
     total = np.minimum(np.add.reduceat(n, first), 1 << 24) if len(first) else n
-    different = a[first] != b[first]
-    return pa.table({"a": a[first][different], "b": b[first][different],
-                     "n": pa.array(total[different], pa.int32())})
-
+    kept = a[first] != b[first]
+    return pa.table({
+        "a": np.concatenate([a[first][kept], group.astype(np.int64)]),
+        "b": np.concatenate([b[first][kept], doc[member]]),
+        "n": pa.array(np.concatenate([total[kept], np.zeros(len(member), np.int64)]), pa.int32())})
 
-def large_groups(table: pa.Table) -> pa.Table:
-    """The members of larger groups: a is the group, b the document."""
-    doc, _, begins, sizes = groups_of(table)
-    begins, sizes = begins[sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]
-    at = np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    group = table["range"][0].as_py() * (1 << 32) + np.repeat(begins, sizes)
-    return pa.table({"a": group.astype(np.int64), "b": doc[at], "n": pa.array(np.zeros(len(at)), pa.int32())})
 
+def pairs_in_group(similarity: int, known_groups: bool):
+    """The pairs of a large group that sizes and parities don't rule out.
 
-def pairs_in_group(similarity: int):
-    """The pairs of a large group that sizes and parities don't rule out."""
+    First, without known groups, one pair for each document that has any: the
+    partners of the first document, then those that are left of the next one.
+    Later, all pairs of documents whose column `component` differs.
+    """
     def pairs(table: pa.Table) -> pa.Table:
         doc, size = table["b"].to_numpy(), table["size"].to_numpy().astype(np.int64)
+        component = table["component"].to_numpy()
         order = np.lexsort((doc, size))
-        doc, size = doc[order], size[order]
-        parity = table["parity"].to_pylist()
-        n = min(map(len, parity))
-        bits = np.stack([folded(np.frombuffer(parity[i], np.uint8), n) for i in order]).view(np.uint64)
+        doc, size, component = doc[order], size[order], component[order]
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        ends = np.searchsorted(size, size * 100 // similarity, side="right")
-        for i, end in enumerate(ends):
-            different = np.bitwise_count(bits[i + 1:end] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            near = i + 1 + np.flatnonzero(different <= most_differences(size[i + 1:end] + size[i], similarity))
-            near = near[doc[near] != doc[i]]
-            a.append(np.minimum(doc[i], doc[near]))
-            b.append(np.maximum(doc[i], doc[near]))
+        if not known_groups or (component != component[0]).any():
+            parity = table["parity"].to_pylist()
+            n = min(map(len, parity))
+            bits = np.stack([folded(np.frombuffer(parity[i], np.uint8), n) for i in order]).view(np.uint64)
+            ends = np.searchsorted(size, size * 100 // similarity, side="right")
+            free = np.ones(len(doc), dtype=bool)
+            for i, end in enumerate(ends):
+                if not free[i]:
+                    continue
+                others = i + 1 + np.flatnonzero(component[i + 1:end] != component[i] if known_groups else free[i + 1:end])
+                different = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+                near = others[different <= most_differences(size[others] + size[i], similarity)]
+                near = near[doc[near] != doc[i]]
+                free[near] = known_groups
+                a.append(np.minimum(doc[i], doc[near]))
+                b.append(np.maximum(doc[i], doc[near]))
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return pairs
@@ -303,44 +329,52 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMIL
     equal = sets.where("size > 0").groupBy("hash", "hash2", "size").agg(F.min("doc").alias("a"), F.count("*").alias("n"))
     copies = sets.join(equal.where("n > 1"), ["hash", "hash2", "size"]).where("doc <> a").select(
         "a", F.col("doc").alias("b")).distinct().checkpoint()
-    single = docs.join(copies.select(F.col("b").alias("doc")), "doc", "left_anti")
+    firsts = sets.dropDuplicates(["doc"]).join(copies.select(F.col("b").alias("doc")), "doc", "left_anti")
+    left = firsts.select(F.col("doc").alias("a"), F.col("size").alias("size_a"), F.col("parity").alias("parity_a"))
+    right = firsts.select(F.col("doc").alias("b"), "size", "parity")
 
-    signed = single.mapInArrow(signed_sets(words, similarity, n_ranges), SIGNED).groupBy("range")
-    left = sets.select(F.col("doc").alias("a"), F.col("size").alias("size_a"), F.col("parity").alias("parity_a"))
-    right = sets.select(F.col("doc").alias("b"), F.col("size"), F.col("parity"))
+    met = docs.mapInArrow(signed_sets(words, similarity, n_ranges), SIGNED).groupBy("range").applyInArrow(
+        meetings, MET).checkpoint()
     enough = F.arrow_udf(lambda a, b: pa.array(least_meetings(
         a.to_numpy(zero_copy_only=False).astype(np.int64), b.to_numpy(zero_copy_only=False).astype(np.int64), similarity)), "long")
     possible = F.arrow_udf(lambda p, s, q, t: pa.array(not_ruled_out(
         p.to_pylist(), s.to_numpy(zero_copy_only=False).astype(np.int64),
         q.to_pylist(), t.to_numpy(zero_copy_only=False).astype(np.int64), similarity)), "boolean")
-    counted = signed.applyInArrow(small_groups, MET).groupBy("a", "b").agg(F.sum("n").alias("n"))
-    sized = counted.join(left.drop("parity_a"), "a").join(right.drop("parity"), "b")
-    often = sized.where(F.col("n") >= enough("size_a", "size")).select("a", "b")
-    small = often.join(left, "a").join(right, "b").where(possible("parity_a", "size_a", "parity", "size")).select("a", "b")
-    large = signed.applyInArrow(large_groups, MET).join(right, "b").groupBy("a").applyInArrow(
-        pairs_in_group(similarity), "a long, b long")
-    candidates = small.unionAll(large).distinct().checkpoint()
-
-    # One partner per document first: most other pairs then lie inside a group and need no check.
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    texts = docs.join(involved, "doc", "left_semi").dropDuplicates(["doc"]).checkpoint()
+    often = (
+        met.where("n > 0").groupBy("a", "b").agg(F.sum("n").alias("n"))
+        .join(left.drop("parity_a"), "a").join(right.drop("parity"), "b")
+        .where(F.col("n") >= enough("size_a", "size")).select("a", "b"))
+    small = often.join(left, "a").join(right, "b").where(
+        possible("parity_a", "size_a", "parity", "size")).select("a", "b").checkpoint()
+    crowds = met.where("n = 0").join(right, "b")
     similar = similar_texts(words, similarity)
 
     def checked(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar, counted on their texts."""
+        pairs = pairs.distinct().checkpoint()
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+        texts = docs.join(involved, "doc", "left_semi").dropDuplicates(["doc"]).checkpoint()
         return (
             pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc").alias("b"), "text"), "b")
             .where(similar("text_a", "text")).select("a", "b"))
 
-    links = copies.unionAll(checked(candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))).checkpoint()
+    # One partner per document first.  Most other pairs then lie inside one group and need no check.
+    crowd_pairs = "a long, b long"
+    links = copies.unionAll(checked(
+        small.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").unionAll(
+            crowds.withColumn("component", F.lit(0).cast("long")).groupBy("a").applyInArrow(
+                pairs_in_group(similarity, False), crowd_pairs)))).checkpoint()
     groups = connected_components(links)
 
     def grouped(side: str) -> DataFrame:
         return groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
 
-    apart = candidates.join(grouped("a"), "a", "left").join(grouped("b"), "b", "left").where(
+    apart = small.join(grouped("a"), "a", "left").join(grouped("b"), "b", "left").where(
         F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
-    groups = connected_components(links.unionAll(checked(apart)))
+    apart_in_crowds = crowds.join(grouped("b"), "b", "left").withColumn("component", F.coalesce("group_b", "b")).groupBy(
+        "a").applyInArrow(pairs_in_group(similarity, True), crowd_pairs)
+    groups = connected_components(links.unionAll(checked(apart.unionAll(apart_in_crowds))))
     result = sets.select("doc", "size").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
     return result.select(
         F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), F.col("size").cast("long").alias("n_shingles"),

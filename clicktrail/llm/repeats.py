@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm.text_hashes import text_pieces
 
+# Ranges of hash values for each shuffle partition; a task holds one at a time.
+RANGES_PER_PARTITION = 2
 # So many settled sites travel together.
 SETTLED_ROWS = 1 << 15
 # Null ids take this one while documents are matched.
@@ -164,7 +166,7 @@ def repeated_windows(docs: DataFrame, find_sites: SiteFinder, find_windows: Wind
 
     Documents are known by `doc`; a repeated row of the table is the same document.
     """
-    n_ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def sites_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 MULTIPLIER = 6364136223846793005
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
