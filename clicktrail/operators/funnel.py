@@ -89,8 +89,21 @@ def funnel_validity(funnels: DataFrame) -> DataFrame:
 
 
 def invalid_funnels(funnels: DataFrame) -> DataFrame:
-    """The funnels whose pages text is not a list of page ids, for reporting."""
-    return funnel_validity(funnels).where(~F.col("valid")).select("funnel_id", "funnel_name", "pages")
+    """The funnels whose pages text is not a list of page ids, with `bad_entries`,
+    the entries that are none, as written."""
+    bad = F.filter(F.split("pages", ",", -1), lambda e: strict_long(e).isNull())
+    return funnel_validity(funnels).where(~F.col("valid")).select(
+        "funnel_id", "funnel_name", "pages", bad.alias("bad_entries"))
+
+
+INVALID_FUNNELS_SQL = """
+SELECT * FROM (
+  SELECT funnel_id, funnel_name, pages,
+    list_filter(string_split(pages, ','),
+      e -> NOT regexp_full_match(e, '[+-]?[0-9]+') OR TRY_CAST(ltrim(e, '+') AS BIGINT) IS NULL) AS bad_entries
+  FROM page_funnels
+) WHERE len(bad_entries) > 0
+"""
 
 
 def funnel_steps(funnels: DataFrame) -> DataFrame:

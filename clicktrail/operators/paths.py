@@ -29,18 +29,21 @@ MINUTE_CHARS = 16
 
 def next_actions(actions: DataFrame, keep: Sequence[str] = (), chunk_chars: int = MINUTE_CHARS) -> DataFrame:
     """Every action row with `step`, its 1-based position in its session, and
-    `to_page`, the page of the session's next row (NULL for the last row).
+    `to_page`, the page of the session's next row (NULL for the last row,
+    which has `is_last` set, and where that page is NULL).
 
     Output columns: `session_id`, `step`, `seq`, `action_time`, `page_id`,
-    `to_page` and the columns in `keep`.  Rows equal in `action_time` are
+    `to_page`, `is_last` and the columns in `keep`.  Rows equal in `action_time` are
     ordered by `seq`; identical repeated rows are interchangeable.
     """
     cols = ["session_id", "action_time", "seq", "page_id", *[c for c in keep if c not in ("session_id", "action_time", "seq", "page_id")]]
     # The chunk key is never NULL, so both uses of the windowed rows below plan
     # to the same exchange and Spark shuffles the rows once.
     chunk = F.coalesce(F.substring("action_time", 1, chunk_chars), F.lit(""))
-    base = actions.select(*cols, chunk.alias("_chunk"))
-    in_chunk = Window.partitionBy("session_id", "_chunk").orderBy("action_time", "seq")
+    # Nor is the session key, so rows without a session id share one session.
+    session = F.coalesce(F.concat(F.lit("s"), "session_id"), F.lit(""))
+    base = actions.select(*cols, session.alias("_session"), chunk.alias("_chunk"))
+    in_chunk = Window.partitionBy("_session", "_chunk").orderBy("action_time", "seq")
     rows = base.withColumns(
         {
             "_pos": F.row_number().over(in_chunk),
@@ -49,27 +52,30 @@ def next_actions(actions: DataFrame, keep: Sequence[str] = (), chunk_chars: int
     )
     # Summarised from the windowed rows, which are already partitioned by chunk,
     # so this aggregate adds no shuffle.
-    chunks = rows.groupBy("session_id", "_chunk").agg(
+    chunks = rows.groupBy("_session", "_chunk").agg(
         F.count("*").alias("_size"),
         F.max(F.when(F.col("_pos") == 1, F.col("page_id"))).alias("_first_page"),
     )
-    by_session = Window.partitionBy("session_id").orderBy("_chunk")
+    by_session = Window.partitionBy("_session").orderBy("_chunk")
     chunks = chunks.select(
-        "session_id",
+        "_session",
         "_chunk",
         F.coalesce(
             F.sum("_size").over(by_session.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
+        "_size",
         F.lead("_first_page").over(by_session).alias("_next_chunk_page"),
+        F.lead("_chunk").over(by_session).isNull().alias("_last_chunk"),
     )
-    joined = rows.join(chunks, ["session_id", "_chunk"])
+    joined = rows.join(chunks, ["_session", "_chunk"])
     return joined.select(
         "session_id",
         (F.col("_offset") + F.col("_pos")).cast("bigint").alias("step"),
         "seq",
         "action_time",
         "page_id",
-        F.coalesce(F.col("_next"), F.col("_next_chunk_page")).alias("to_page"),
+        F.when(F.col("_pos") < F.col("_size"), F.col("_next")).otherwise(F.col("_next_chunk_page")).alias("to_page"),
+        (F.col("_last_chunk") & (F.col("_pos") == F.col("_size"))).alias("is_last"),
         *cols[4:],
     )
 
@@ -84,7 +90,7 @@ def page_transitions(actions: DataFrame) -> DataFrame:
     the source row's step, its page and the next row's page."""
     return (
         next_actions(actions)
-        .where(F.col("to_page").isNotNull())
+        .where(~F.col("is_last"))
         .select("session_id", "step", F.col("page_id").alias("from_page"), "to_page")
     )
 

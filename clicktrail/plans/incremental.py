@@ -131,6 +131,7 @@ _CONTRIBUTION_SCHEMA = T.StructType(
         T.StructField("click_count", T.LongType(), True),
         T.StructField("order_count", T.LongType(), True),
         T.StructField("pay_count", T.LongType(), True),
+        T.StructField("day_key", T.StringType(), True),
         T.StructField("run", T.StringType(), True),
     ]
 )
@@ -147,8 +148,9 @@ def arrival_day(ts: str = "arrived_at") -> F.Column:
 class DailyCategoryMetrics:
     """Per-day, per-category click, order and payment counts kept current by runs.
 
-    Layout below `state_dir`: `contributions/day=<d>/run=<arrival day>/` holds
-    each run's own counts and `daily/day=<d>/` the merged table.
+    Layout below `state_dir`: `contributions/day_key=<key>/run=<arrival day>/` holds
+    each run's own counts and `daily/day_key=<key>/` the merged table.  The
+    key is the day text after a `d`: a folder name can't be empty, a day can.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
@@ -161,19 +163,20 @@ class DailyCategoryMetrics:
         written, then the days they touch are recomputed from all runs'
         counts and replace those days (and only those) in the table."""
         rows = typed_rows(lines).withColumn("day", F.substring("action_time", 1, 10))
-        counts = category_metrics(rows, by=("day",)).withColumn("run", F.lit(run))
+        counts = category_metrics(rows, by=("day",)).withColumns(
+            {"day_key": F.concat(F.lit("d"), "day"), "run": F.lit(run)})
         # Replace only this run's folders: a rerun rewrites the same contribution.
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "run").parquet(
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day_key", "run").parquet(
             self.contributions_path
         )
         contributions = self.spark.read.schema(_CONTRIBUTION_SCHEMA).parquet(self.contributions_path)
-        touched = contributions.where(F.col("run") == run).select("day").distinct()
+        touched = contributions.where(F.col("run") == run).select("day_key").distinct()
         merged = (
-            contributions.join(touched, "day", "left_semi")
-            .groupBy("day", "category_id")
+            contributions.join(touched, "day_key", "left_semi")
+            .groupBy("day_key", "day", "category_id")
             .agg(*[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")])
         )
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day_key").parquet(
             self.daily_path
         )
 

@@ -14,10 +14,9 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from clicktrail.runtime import spread
 from clicktrail.sources.log_lines import ACCEPTED, PARSED_COLUMNS, QUARANTINED, classify_lines
 
 # Partition column of the action table: the log date field with any byte-order
@@ -29,8 +28,10 @@ QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 
 @dataclass(frozen=True)
 class IngestResult:
-    actions_path: str
-    quarantine_path: str
+    """The tables read back, and how many lines each has; either may be empty."""
+
+    actions: DataFrame
+    quarantine: DataFrame
     accepted: int
     quarantined: int
     lines: int
@@ -57,8 +58,13 @@ def typed_rows(lines: DataFrame) -> DataFrame:
 
 
 def write_ingest(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Writes all classified lines to `path`, partitioned by status and log date."""
-    ingest_rows(spread(lines)).write.mode(mode).partitionBy("status", PARTITION_COLUMN).parquet(path)
+    """Writes all classified lines to `path`, partitioned by status and log date.
+
+    Lines of one folder are gathered before the write, in partitions of even
+    size, so a date makes as many files as its data needs.
+    """
+    rows = ingest_rows(lines).hint("rebalance", "status", PARTITION_COLUMN)
+    rows.write.mode(mode).partitionBy("status", PARTITION_COLUMN).parquet(path)
 
 
 def accepted_rows(table: DataFrame) -> DataFrame:
@@ -69,33 +75,27 @@ def quarantined_rows(table: DataFrame) -> DataFrame:
     return table.where(F.col("status") == QUARANTINED).select(*QUARANTINE_COLUMNS)
 
 
+def written_rows(lines: DataFrame, path: str) -> DataFrame:
+    """What `write_ingest` wrote, with its schema declared: a log without lines leaves no file to infer it from."""
+    return lines.sparkSession.read.schema(ingest_rows(lines).schema).parquet(path)
+
+
 def ingest_action_log(lines: DataFrame, out_dir: str) -> IngestResult:
     """Loads all lines below `out_dir`: the action table at
     `out_dir/lines/status=accepted`, the quarantine at
     `out_dir/lines/status=quarantined`; raises if together they miss a line."""
     path = os.path.join(out_dir, "lines")
-    write_ingest(lines, path)
-    spark = lines.sparkSession
-    written = spark.read.parquet(path)
+    seen = Observation("lines read")
+    write_ingest(lines.observe(seen, F.count(F.lit(1)).alias("lines")), path)
+    written = written_rows(lines, path)
     counts = {r["status"]: r["count"] for r in written.groupBy("status").count().collect()}
     accepted, quarantined = counts.get(ACCEPTED, 0), counts.get(QUARANTINED, 0)
-    total = lines.count()
+    # Spark may drop the observed plan of an empty log, so an empty result is checked by a count.
+    total = seen.get["lines"] if accepted + quarantined else lines.count()
     if accepted + quarantined != total:
         raise RuntimeError(f"ingest lost lines: {accepted} accepted + {quarantined} quarantined != {total}")
-    return IngestResult(
-        os.path.join(path, f"status={ACCEPTED}"), os.path.join(path, f"status={QUARANTINED}"),
-        accepted, quarantined, total,
-    )
-
-
-def read_actions(spark: SparkSession, actions_path: str) -> DataFrame:
-    """The typed action table as written by the ingest (partition column dropped)."""
-    return spark.read.parquet(actions_path).drop(PARTITION_COLUMN, "reason", "line")
-
-
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).select(*QUARANTINE_COLUMNS)
+    return IngestResult(accepted_rows(written).drop(PARTITION_COLUMN), quarantined_rows(written), accepted, quarantined, total)
 
 
-def ingested_rows(spark: SparkSession, result: IngestResult) -> DataFrame:
-    return read_actions(spark, result.actions_path).select(*PARSED_COLUMNS)
+def ingested_rows(result: IngestResult) -> DataFrame:
+    return result.actions.select(*PARSED_COLUMNS)

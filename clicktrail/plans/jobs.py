@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from clicktrail.operators.categories import top_categories
 from clicktrail.operators.funnel import DEFAULT_FUNNEL, page_conversion
 from clicktrail.operators.sessions import top_sessions_per_category
-from clicktrail.plans.ingest import ingest_action_log, read_actions
+from clicktrail.plans.ingest import ingest_action_log
 from clicktrail.plans.sinks import write_report
 
 TOP_N = 10
@@ -24,7 +24,7 @@ TOP_N = 10
 
 def _load(lines: DataFrame, out_dir: str) -> DataFrame:
     result = ingest_action_log(lines, os.path.join(out_dir, "ingest"))
-    return read_actions(lines.sparkSession, result.actions_path)
+    return result.actions
 
 
 def category_top10_job(lines: DataFrame, out_dir: str, n: int = TOP_N, fmt: str = "parquet") -> DataFrame:

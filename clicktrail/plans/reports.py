@@ -173,6 +173,11 @@ def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fun.funnel_steps(tables.page_funnels(spark, data_dir))
 
 
+def invalid_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnels that `funnel_steps` and `page_conversion_per_funnel` leave out, and why."""
+    return fun.invalid_funnels(tables.page_funnels(spark, data_dir))
+
+
 def page_conversion_per_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     funnels = tables.page_funnels(spark, data_dir)
     return fun.page_conversion_per_funnel(_actions(spark, data_dir), funnels)
@@ -247,7 +252,7 @@ def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the log into a new folder below the shared checkpoint folder and
     returns the action table read back."""
     result = ingest.ingest_action_log(_lines(spark, data_dir), work_folder(spark, "ingest"))
-    return ingest.ingested_rows(spark, result)
+    return ingest.ingested_rows(result)
 
 
 def category_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,10 +25,6 @@ FIELD_COUNT = len(ACTION_FIELDS)
 # Reason given to a line with fewer than 13 fields.
 TOO_FEW_FIELDS = "fields"
 
-# Lines of one file are numbered below this bound, so that the file's rank and
-# the line number fit one BIGINT position.
-LINES_PER_FILE = 1 << 32
-
 
 def line_fields(line: str | Column = "line") -> Column:
     """The fields of a line, split on every `_`, trailing empty fields kept."""
@@ -88,17 +84,18 @@ def read_log_lines(lines: DataFrame) -> DataFrame:
     """Every line as `value`, untouched, with `seq`: a unique BIGINT position
     that increases with `file_name` (by code point) and then `line_no`.
 
-    Files are ranked once over their distinct names (one row per file, far
-    fewer than lines), and `seq = rank * 2^32 + line_no`, so the position is
-    deterministic and no line is shuffled to compute it.
+    A file's positions follow those of the files before it: `seq` is `line_no`
+    plus the sum of their greatest line numbers, which a summary of one row per
+    file gives.  Files may have any number of lines.
     """
-    files = lines.select("file_name").distinct()
-    ranked = files.select("file_name", F.row_number().over(Window.orderBy("file_name")).alias("_file_rank"))
-    return lines.join(ranked, "file_name").select(
+    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = lines.groupBy("file_name").agg(F.max("line_no").alias("_last")).select(
+        "file_name", F.coalesce(F.sum("_last").over(before), F.lit(0)).alias("_before"))
+    return lines.join(files, "file_name").select(
         "file_name",
         "line_no",
         F.col("line").alias("value"),
-        (F.col("_file_rank").cast("bigint") * F.lit(LINES_PER_FILE) + F.col("line_no")).alias("seq"),
+        (F.col("_before") + F.col("line_no")).alias("seq"),
     )
 
 
@@ -203,7 +200,11 @@ FROM validated GROUP BY file_name
 VALID_ACTIONS_SQL = "WITH " + VALIDATED_LINES_CTE + " SELECT * FROM valid_actions"
 
 READ_LOG_LINES_SQL = """
-SELECT file_name, line_no, line AS value,
-  dense_rank() OVER (ORDER BY file_name) * 4294967296 + line_no AS seq
-FROM action_log_lines
+WITH files AS (
+  SELECT file_name, coalesce(sum(last) OVER (
+    ORDER BY file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM (SELECT file_name, max(line_no) AS last FROM action_log_lines GROUP BY file_name)
+)
+SELECT file_name, line_no, line AS value, CAST(before + line_no AS BIGINT) AS seq
+FROM action_log_lines JOIN files USING (file_name)
 """

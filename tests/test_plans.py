@@ -52,7 +52,7 @@ def test_single_category_filter_reaches_the_scan(no_aqe):
 def test_session_order_never_windows_a_whole_session_over_rows(no_aqe):
     text = plan(reports.page_conversion(no_aqe, data_dir("sf0.001")))
     # The only row-level window is partitioned by session and minute chunk.
-    row_windows = [line for line in text.splitlines() if "Window [lead(page_id" in line]
+    row_windows = [line for line in text.splitlines() if "Window [" in line and "lead(page_id" in line]
     assert row_windows and all("_chunk" in line.split("windowspecdefinition(")[1].split(",")[1] for line in row_windows)
 
 

@@ -1,10 +1,10 @@
-"""Session helpers: the shared work folder and spreading thin input."""
+"""Session helpers: the shared work folder."""
 
 from __future__ import annotations
 
 import os
 
-from clicktrail.runtime import checkpoint_root, spread, work_folder
+from clicktrail.runtime import checkpoint_root, work_folder
 
 
 def test_work_folders_are_new_and_below_the_shared_folder(spark):
@@ -12,11 +12,3 @@ def test_work_folders_are_new_and_below_the_shared_folder(spark):
     first, second = work_folder(spark, "report"), work_folder(spark, "report")
     assert first != second
     assert os.path.commonpath([root, first]) == root
-
-
-def test_spread_only_when_input_is_thin(spark):
-    cores = spark.sparkContext.defaultParallelism
-    thin = spark.range(100).coalesce(1)
-    assert spread(thin).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores + 3)
-    assert spread(wide) is wide
