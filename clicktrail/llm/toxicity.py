@@ -134,7 +134,8 @@ def train(docs: DataFrame, toxic_ids: DataFrame, prior: float, seed: int = 0,
     drawn = toxic.withColumn("toxic", F.lit(True)).unionByName(unlabelled.withColumn("toxic", F.lit(False)))
     # Both samples are bounded by sample_rows.
     features_of = F.arrow_udf(feature_rows, "binary")
-    rows = docs.join(F.broadcast(drawn), "doc_id").select("toxic", "doc_id", features_of("text").alias("features"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
+        "toxic", "doc_id", features_of("text").alias("features"))
     positive, unknown = [], []
     for row in sorted(rows.collect(), key=lambda r: (r.doc_id, r.toxic, bytes(r.features))):
         (positive if row.toxic else unknown).append(np.frombuffer(row.features, dtype=np.int32))
