@@ -31,6 +31,8 @@ from clicktrail.llm.text_hashes import text_pieces
 
 # Ranges of hash values for each shuffle partition; a task holds one at a time.
 RANGES_PER_PARTITION = 2
+# A task compares and passes on its sites when it holds so many.
+HELD_SITES = 300_000
 # So many settled sites travel together.
 SETTLED_ROWS = 1 << 15
 # Null ids take this one while documents are matched.
@@ -176,6 +178,9 @@ def repeated_windows(docs: DataFrame, find_sites: SiteFinder, find_windows: Wind
                 sites = find_sites(data, bounds)
                 sites.doc = ids[first + sites.doc]
                 parts.append(sites)
+                if sum(map(len, parts)) > HELD_SITES:
+                    yield compare_in_task(parts, n_ranges, keep_first)
+                    parts = []
             yield compare_in_task(parts, n_ranges, keep_first)
 
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,6 +192,9 @@ def repeated_windows(docs: DataFrame, find_sites: SiteFinder, find_windows: Wind
                 sites = find_windows(data, bounds, text, start, count)
                 sites.doc = ids[first + sites.doc]
                 parts.append(sites)
+                if sum(map(len, parts)) > HELD_SITES:
+                    yield compare_in_task(parts, n_ranges, keep_first)
+                    parts = []
             yield compare_in_task(parts, n_ranges, keep_first)
 
     def by_document(found: DataFrame, name: str) -> DataFrame:
