@@ -100,7 +100,7 @@ INVALID_FUNNELS_SQL = """
 SELECT * FROM (
   SELECT funnel_id, funnel_name, pages,
     list_filter(string_split(pages, ','),
-      e -> NOT regexp_full_match(e, '[+-]?[0-9]+') OR TRY_CAST(ltrim(e, '+') AS BIGINT) IS NULL) AS bad_entries
+      lambda e: NOT regexp_full_match(e, '[+-]?[0-9]+') OR TRY_CAST(ltrim(e, '+') AS BIGINT) IS NULL) AS bad_entries
   FROM page_funnels
 ) WHERE len(bad_entries) > 0
 """
