@@ -28,45 +28,38 @@ PARTS = ((4, 8), (12, 64), (32, 256))
 ID_RANGE_BITS = 10
 
 
-def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE,
-            text: str = "text") -> DataFrame:
-    """The terms held by between `min_share` and `max_share` of all documents:
-    `term` and `parts`, the numbers of the random lexicon parts that it is in."""
-    # The empty term stands for the document itself, so one pass counts both.
-    terms = docs.select(F.explode(F.array_append(F.array_distinct(alphanumeric_words(F.col(text))), F.lit(""))).alias("term"))
-    counts = terms.groupBy("term").agg(F.count("*").alias("docs"))
-    total = counts.where("term = ''").select(F.col("docs").alias("total"))
-    parts, number = [], 0
-    for how_many, size in PARTS:
-        for _ in range(how_many):
-            parts.append(F.when(F.pmod(F.xxhash64(F.lit(number), "term"), F.lit(size)) == 0, F.lit(number)))
-            number += 1
-    return (
-        counts.where("term <> ''").join(F.broadcast(total))  # one row
-        .where((F.col("docs") >= F.col("total") * min_share) & (F.col("docs") <= F.col("total") * max_share))
-        .select("term", F.array_compact(F.array(*parts)).alias("parts"))
-    )
-
-
-def fingerprints(texts: DataFrame, terms: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
-    """One row per distinct value of `keys`: these and `part_hashes`, a hash for
-    each lexicon part, null where the text has no term of the part.
-
-    terms: a lexicon.  A null text is an empty one; its hashes are all null.
+def term_hashes(text: Column) -> Column:
+    """A 64-bit hash for each word of the text; it stands for the term from here on."""
+    return F.transform(alphanumeric_words(text), lambda word: F.xxhash64(word))
+
+
+def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE, text: str = "text") -> DataFrame:
+    """The terms held by between `min_share` and `max_share` of all documents, in
+    one row: the struct `lexicon` of `terms`, all of them, and `parts`, those of each random part."""
+    total = docs.agg(F.count("*")).scalar()
+    counts = docs.select(F.explode(F.array_distinct(term_hashes(F.col(text)))).alias("term")).groupBy("term").agg(
+        F.count("*").alias("docs"))
+    sizes = [size for how_many, size in PARTS for _ in range(how_many)]
+    parts = [
+        F.collect_list(F.when(F.pmod(F.xxhash64(F.lit(number), "term"), F.lit(size)) == 0, F.col("term")))
+        for number, size in enumerate(sizes)
+    ]
+    known = counts.where((F.col("docs") >= total * min_share) & (F.col("docs") <= total * max_share))
+    return known.agg(F.struct(F.collect_list("term").alias("terms"), F.array(*parts).alias("parts")).alias("lexicon"))
+
+
+def fingerprint(text: Column, known: Column) -> Column:
+    """A hash for each lexicon part, null where the text has no term of the part.
+
+    known: the value of a lexicon.  A null text is an empty one; its hashes are all null.
     """
-    # The empty term keeps texts that have no lexicon term.
-    known = terms.unionByName(terms.sparkSession.createDataFrame([("", [])], terms.schema))
-    rows = texts.select(*keys, F.explode(
-        F.array_append(F.array_distinct(alphanumeric_words(F.col(text))), F.lit(""))).alias("term"))
-    found = rows.join(F.broadcast(known), "term").groupBy(*keys).agg(
-        F.array_sort(F.collect_set(F.when(F.col("term") != "", F.struct("term", "parts")))).alias("_terms"))
-
-    def part_hash(number: Column) -> Column:
-        held = F.filter("_terms", lambda t: F.array_contains(t["parts"], number))
-        return F.when(F.size(held) > 0, F.xxhash64(F.transform(held, lambda t: t["term"])))
+    def part_hashes(held: Column) -> Column:
+        common = F.transform(known["parts"], lambda part: F.array_intersect(held, part))
+        return F.transform(common, lambda terms: F.when(F.size(terms) > 0, F.xxhash64(terms)))
 
-    numbers = F.sequence(F.lit(0), F.lit(sum(n for n, _ in PARTS) - 1))
-    return found.select(*keys, F.transform(numbers, part_hash).alias("part_hashes"))
+    # The terms are bound as an array's only element, so they are found once and not for every part.
+    held = F.sort_array(F.array_intersect(term_hashes(text), known["terms"]))
+    return F.transform(F.array(held), part_hashes)[0]
 
 
 def fingerprint_text(part_hashes: Column) -> Column:
@@ -93,8 +86,8 @@ def with_next(rows: DataFrame, value: str, name: str, doc_id: str = "doc_id") ->
     ranged = rows.withColumn("_range", F.coalesce(F.shiftright(doc_id, ID_RANGE_BITS), F.lit(-(1 << 62))))
     order = Window.partitionBy("_range").orderBy(F.col(doc_id).desc_nulls_last(), value)
     held = F.struct(F.col(value).alias("value"))
-    ranged = ranged.withColumns({"_next": F.lead(held).over(order), "_place": F.row_number().over(order)})
-    firsts = ranged.where("_place = 1").select("_range", held.alias("_first"))
+    ranged = ranged.withColumns({"_next": F.lead(held).over(order), "_begins": F.lag(F.lit(True)).over(order).isNull()})
+    firsts = ranged.where("_begins").select("_range", held.alias("_first"))
     # One id per range: the range whose last row each first row follows.
     links = firsts.select("_range")
     descending = Window.orderBy(F.col("_range").desc())
@@ -105,7 +98,7 @@ def with_next(rows: DataFrame, value: str, name: str, doc_id: str = "doc_id") ->
     followers = links.join(firsts, F.col("_follower") == F.col("_range")).select(
         F.col("_after").alias("_range"), F.col("_first").alias("_follows"))
     return ranged.join(followers, "_range").withColumn(
-        name, F.coalesce("_next", "_follows")["value"]).drop("_range", "_next", "_place", "_follows")
+        name, F.coalesce("_next", "_follows")["value"]).drop("_range", "_next", "_begins", "_follows")
 
 
 def edited_text(text: Column, following: Column) -> Column:
@@ -121,25 +114,19 @@ def edit_resistance(docs: DataFrame, min_share: float = MIN_SHARE, max_share: fl
     text, both fingerprints, and the likeness of the document's fingerprint to
     that of the edited text and to that of the next document.
     """
-    terms = lexicon(docs, min_share, max_share)
-    texts = with_next(docs.select("doc_id", full_text(F.col("text")).alias("text")), "text", "_following")
-    edited = edited_text(F.col("text"), F.col("_following"))
-    versions = texts.select("doc_id", F.explode(F.array(
-        F.struct(F.lit(False).alias("edited"), F.col("text")),
-        F.struct(F.lit(True).alias("edited"), edited.alias("text")))).alias("v"))
-    versions = versions.select("doc_id", "v.edited", "v.text").withColumns({
-        "n_chars": F.length("text").cast("long"), "sha256": F.sha2("text", 256)})
-    keys = ["doc_id", "edited", "n_chars", "sha256"]
-    prints = fingerprints(versions, terms, keys).groupBy("doc_id").agg(
-        F.max(F.when(~F.col("edited"), F.col("n_chars"))).alias("n_chars"),
-        F.max(F.when(F.col("edited"), F.col("sha256"))).alias("edited_sha256"),
-        F.max(F.when(~F.col("edited"), F.col("part_hashes"))).alias("_own"),
-        F.max(F.when(F.col("edited"), F.col("part_hashes"))).alias("_edited"),
-    )
-    return with_next(prints, "_own", "_next_own").select(
-        "doc_id", "n_chars", "edited_sha256",
+    known = F.broadcast(lexicon(docs, min_share, max_share))  # one row
+    text = full_text(F.col("text"))
+    own = docs.select("doc_id", text.alias("text")).join(known).select(
+        "doc_id", F.struct("text", fingerprint(F.col("text"), F.col("lexicon")).alias("hashes")).alias("own"))
+    # Texts move once: a document meets the next one's text and fingerprint together.
+    texts = with_next(own, "own", "next")
+    edited = texts.select(
+        "doc_id", F.length("own.text").cast("long").alias("n_chars"), F.col("own.hashes").alias("_own"),
+        F.col("next.hashes").alias("_next"), edited_text(F.col("own.text"), F.col("next.text")).alias("_text"))
+    return edited.join(known).withColumn("_edited", fingerprint(F.col("_text"), F.col("lexicon"))).select(
+        "doc_id", "n_chars", F.sha2("_text", 256).alias("edited_sha256"),
         fingerprint_text(F.col("_own")).alias("fingerprint"),
         fingerprint_text(F.col("_edited")).alias("edited_fingerprint"),
         likeness(F.col("_own"), F.col("_edited")).alias("near_edited"),
-        likeness(F.col("_own"), F.col("_next_own")).alias("near_next"),
+        likeness(F.col("_own"), F.col("_next")).alias("near_next"),
     )
