@@ -16,6 +16,8 @@ distinct terms of a document) / `min_share` of them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ MIN_SHARE = 0.01
 MAX_SHARE = 0.2
 # How many random lexicon parts there are of each size, a share 1/n of the lexicon.
 PARTS = ((4, 8), (12, 64), (32, 256))
+# A term is looked up among those with the same remainder modulo this.
+BUCKETS = 1024
 ID_RANGE_BITS = 10
 
 
@@ -35,17 +39,33 @@ def term_hashes(text: Column) -> Column:
 
 def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE, text: str = "text") -> DataFrame:
     """The terms held by between `min_share` and `max_share` of all documents, in
-    one row: the struct `lexicon` of `terms`, all of them, and `parts`, those of each random part."""
+    one row: `lexicon`, an array of `BUCKETS` arrays, each with the terms of one remainder."""
     total = docs.agg(F.count("*")).scalar()
     counts = docs.select(F.explode(F.array_distinct(term_hashes(F.col(text)))).alias("term")).groupBy("term").agg(
         F.count("*").alias("docs"))
-    sizes = [size for how_many, size in PARTS for _ in range(how_many)]
-    parts = [
-        F.collect_list(F.when(F.pmod(F.xxhash64(F.lit(number), "term"), F.lit(size)) == 0, F.col("term")))
-        for number, size in enumerate(sizes)
-    ]
     known = counts.where((F.col("docs") >= total * min_share) & (F.col("docs") <= total * max_share))
-    return known.agg(F.struct(F.collect_list("term").alias("terms"), F.array(*parts).alias("parts")).alias("lexicon"))
+    return known.agg(F.collect_list("term").alias("terms")).select(F.transform(
+        F.sequence(F.lit(0), F.lit(BUCKETS - 1)),
+        lambda bucket: F.filter("terms", lambda term: bucket_of(term) == bucket)).alias("lexicon"))
+
+
+def bucket_of(term: Column) -> Column:
+    return F.pmod(term, F.lit(BUCKETS))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def part_hashes(terms: Column, how_many: int, size: int, seed: int) -> Column:
+    """A hash of the terms in each of `how_many` disjoint parts, each a share 1/size of the lexicon."""
+    def part_of(term: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), term), F.lit(size))
+
+    parts = bound(F.filter(terms, lambda term: part_of(term) < how_many), lambda some: F.transform(
+        F.sequence(F.lit(0), F.lit(how_many - 1)), lambda part: F.filter(some, lambda term: part_of(term) == part)))
+    return F.transform(parts, lambda held: F.when(F.size(held) > 0, F.xxhash64(held)))
 
 
 def fingerprint(text: Column, known: Column) -> Column:
@@ -53,13 +73,9 @@ def fingerprint(text: Column, known: Column) -> Column:
 
     known: the value of a lexicon.  A null text is an empty one; its hashes are all null.
     """
-    def part_hashes(held: Column) -> Column:
-        common = F.transform(known["parts"], lambda part: F.array_intersect(held, part))
-        return F.transform(common, lambda terms: F.when(F.size(terms) > 0, F.xxhash64(terms)))
-
-    # The terms are bound as an array's only element, so they are found once and not for every part.
-    held = F.sort_array(F.array_intersect(term_hashes(text), known["terms"]))
-    return F.transform(F.array(held), part_hashes)[0]
+    held = F.filter(term_hashes(text), lambda term: F.array_contains(F.get(known, bucket_of(term)), term))
+    return bound(F.sort_array(F.array_distinct(held)), lambda terms: F.concat(
+        *(part_hashes(terms, how_many, size, seed) for seed, (how_many, size) in enumerate(PARTS))))
 
 
 def fingerprint_text(part_hashes: Column) -> Column:
