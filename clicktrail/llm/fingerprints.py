@@ -92,8 +92,8 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def with_next(rows: DataFrame, value: str, name: str, doc_id: str = "doc_id") -> DataFrame:
-    """Adds `name`: `value` of the next row by descending `doc_id`, and for the
-    last row that of the first.
+    """Adds `name`: `value`, which is never null, of the next row by descending
+    `doc_id`, and for the last row that of the first.
 
     Rows are ordered inside ranges of 1,024 ids, so no task orders the whole
     table; only the first row of each range takes part in a second step.  Rows
@@ -101,9 +101,8 @@ def with_next(rows: DataFrame, value: str, name: str, doc_id: str = "doc_id") ->
     """
     ranged = rows.withColumn("_range", F.coalesce(F.shiftright(doc_id, ID_RANGE_BITS), F.lit(-(1 << 62))))
     order = Window.partitionBy("_range").orderBy(F.col(doc_id).desc_nulls_last(), value)
-    held = F.struct(F.col(value).alias("value"))
-    ranged = ranged.withColumns({"_next": F.lead(held).over(order), "_begins": F.lag(F.lit(True)).over(order).isNull()})
-    firsts = ranged.where("_begins").select("_range", held.alias("_first"))
+    ranged = ranged.withColumns({"_next": F.lead(value).over(order), "_begins": F.lag(F.lit(True)).over(order).isNull()})
+    firsts = ranged.where("_begins").select("_range", F.col(value).alias("_first"))
     # One id per range: the range whose last row each first row follows.
     links = firsts.select("_range")
     descending = Window.orderBy(F.col("_range").desc())
@@ -114,7 +113,7 @@ def with_next(rows: DataFrame, value: str, name: str, doc_id: str = "doc_id") ->
     followers = links.join(firsts, F.col("_follower") == F.col("_range")).select(
         F.col("_after").alias("_range"), F.col("_first").alias("_follows"))
     return ranged.join(followers, "_range").withColumn(
-        name, F.coalesce("_next", "_follows")["value"]).drop("_range", "_next", "_begins", "_follows")
+        name, F.coalesce("_next", "_follows")).drop("_range", "_next", "_begins", "_follows")
 
 
 def edited_text(text: Column, following: Column) -> Column:
