@@ -7,10 +7,10 @@ for both, its stationary scores are the normalised solution of the sparse
 linear system x = 0.85 P^T x + 1/N, where P holds only the observed
 transitions (a page with no way out has an empty row).
 
-The series x = sum_k (0.85 P^T)^k v is summed by doubling: x <- x + M x and
-M <- M^2, each a join and an aggregate over the edge table, so k rounds cover
-2^k terms with error 0.85^(2^k).  Eight rounds reach about 1e-18.  Every
-round's tables are checkpointed to the shared folder to keep plans short.
+It is solved by iterating that equation, each step a join and an aggregate over
+the observed transitions, so no table outgrows them.  A step leaves at most 0.85
+of the error; 112 steps bring it to about 1e-8 of the whole.  Every few steps
+the scores are checkpointed to the shared folder to keep plans short.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from clicktrail.operators.paths import page_pair_counts
 from clicktrail.runtime import checkpoint_root
 
 DAMPING = 0.85
-ROUNDS = 8
+ROUNDS = 14
+STEPS_PER_ROUND = 8
 
 
 def _multiply(m: DataFrame, x: DataFrame) -> DataFrame:
@@ -34,17 +35,11 @@ def _multiply(m: DataFrame, x: DataFrame) -> DataFrame:
     )
 
 
-def _square(m: DataFrame) -> DataFrame:
-    left = m.select("row", F.col("col").alias("mid"), F.col("m").alias("m1"))
-    right = m.select(F.col("row").alias("mid"), "col", F.col("m").alias("m2"))
-    return left.join(right, "mid").groupBy("row", "col").agg(F.sum(F.col("m1") * F.col("m2")).alias("m"))
-
-
 def page_rank_from_transitions(actions: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
     """Stationary score of each page with any row; positive, summing to 1."""
     checkpoint_root(actions.sparkSession)
     pairs = page_pair_counts(actions).checkpoint()
-    nodes = pairs.select(F.col("from_page").alias("page_id")).distinct()
+    nodes = pairs.select(F.col("from_page").alias("page_id")).distinct().checkpoint()
     n = nodes.count()
     per_source = Window.partitionBy("from_page")
     m = (
@@ -58,12 +53,9 @@ def page_rank_from_transitions(actions: DataFrame, damping: float = DAMPING, rou
     )
     x = nodes.select("page_id", F.lit(1.0 / n).alias("x")).checkpoint()
     for _ in range(rounds):
-        x = (
-            x.join(_multiply(m, x), "page_id", "left")
-            .select("page_id", (F.col("x") + F.coalesce(F.col("mx"), F.lit(0.0))).alias("x"))
-            .checkpoint()
-        )
-        m = _square(m).checkpoint()
-    # N rows, one per page: the normalising sum runs in one small task.
-    total = F.sum("x").over(Window.partitionBy())
-    return x.select("page_id", (F.col("x") / total).alias("score"))
+        for _ in range(STEPS_PER_ROUND):
+            x = nodes.join(_multiply(m, x), "page_id", "left").select(
+                "page_id", (F.lit(1.0 / n) + F.coalesce(F.col("mx"), F.lit(0.0))).alias("x"))
+        x = x.checkpoint()
+    total = x.agg(F.sum("x").alias("total"))
+    return x.join(F.broadcast(total)).select("page_id", (F.col("x") / F.col("total")).alias("score"))  # one row

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,9 +20,9 @@ def session_entry_pages(actions: DataFrame) -> DataFrame:
 def page_entry_rates(actions: DataFrame) -> DataFrame:
     """Per page: sessions that start on it and their share of all sessions."""
     entries = session_entry_pages(actions).groupBy("page_id").agg(F.count("*").alias("entries"))
-    # One row per page: the total runs in one small task.
-    total = F.sum("entries").over(Window.partitionBy())
-    return entries.withColumn("entry_share", F.col("entries") / total)
+    total = entries.agg(F.sum("entries").alias("total"))
+    return entries.join(F.broadcast(total)).select(  # one row
+        "page_id", "entries", (F.col("entries") / F.col("total")).alias("entry_share"))
 
 
 def hourly_page_views(actions: DataFrame) -> DataFrame:
