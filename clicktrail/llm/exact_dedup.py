@@ -9,6 +9,9 @@ node holds the best row of its text and the number of rows that ended there.
 A trie is passed on and dropped when it holds more than a set number of bytes.
 In the second step this happens only between two texts; equal ones are
 neighbours there, so no later row belongs to a text that is gone.
+
+To drop copies, the best row itself travels with its text, so what stays does
+not have to be found again by an id that may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktrail.llm.columns import full_text
 
@@ -88,27 +92,39 @@ ENTRY = "sha256 string, text binary, n_chars long, doc_id long, n long"
 
 
 def distinct_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Joins ENTRY rows with equal texts: the best row's n_chars and doc_id, the sum of n."""
-    trie, digests, held = PatriciaTrie(), {}, 0
+    """Joins ENTRY rows with equal texts: the best row's n_chars and doc_id, the sum of n.
+
+    A further column `row` is that of the best row; of equally good ones the
+    least in writing stays, so reruns keep the same.
+    """
+    trie, best, held = PatriciaTrie(), {}, 0
+    schema = None
     for batch in batches:
+        schema = batch.schema
         columns = [batch.column(name).to_pylist() for name in ("sha256", "text", "n_chars", "doc_id", "n")]
-        for digest, text, chars, doc_id, n in zip(*columns):
-            if held > HELD_BYTES and digest not in digests:
-                yield from entries(trie, digests)
-                trie, digests, held = PatriciaTrie(), {}, 0
-            if trie.insert(text, (-chars, doc_id is None, doc_id or 0), n):
-                held += len(text)
-                digests[digest] = None
-    yield from entries(trie, digests)
-
-
-def entries(trie: PatriciaTrie, digests: dict[str, None]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("sha256", pa.string()), ("text", pa.binary()), ("n_chars", pa.int64()),
-                        ("doc_id", pa.int64()), ("n", pa.int64())])
+        rows = batch.column("row").to_pylist() if "row" in schema.names else [None] * len(batch)
+        for digest, text, chars, doc_id, n, row in zip(*columns, rows):
+            if held > HELD_BYTES and digest not in best:
+                yield from entries(trie, best, schema)
+                trie, best, held = PatriciaTrie(), {}, 0
+            owner = (-chars, doc_id is None, doc_id or 0)
+            if trie.insert(text, owner, n):
+                held += len(text) if row is None else 2 * len(text)
+                best[digest] = owner, row
+            elif row is not None:
+                known, other = best[digest]
+                if owner < known or owner == known and repr(row) < repr(other):
+                    best[digest] = owner, row
+    if schema is not None:
+        yield from entries(trie, best, schema)
+
+
+def entries(trie: PatriciaTrie, best: dict[str, tuple[Owner, dict | None]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows: list[dict] = []
     for text, (chars, unnamed, doc_id), n in trie.items():
-        rows.append({"sha256": hashlib.sha256(text).hexdigest(), "text": text, "n_chars": -chars,
-                     "doc_id": None if unnamed else doc_id, "n": n})
+        digest = hashlib.sha256(text).hexdigest()
+        rows.append({"sha256": digest, "text": text, "n_chars": -chars,
+                     "doc_id": None if unnamed else doc_id, "n": n, "row": best[digest][1]})
         if len(rows) == 500:
             yield pa.RecordBatch.from_pylist(rows, schema)
             rows = []
@@ -120,6 +136,15 @@ def without_spaces(text: Column) -> Column:
     return F.regexp_replace(full_text(text), r"[\x20\x09-\x0D]+", "")
 
 
+def text_entries(docs: DataFrame, doc_id: str, text: str, *others: Column) -> DataFrame:
+    """One ENTRY row for each row of `docs`, with the other columns after it."""
+    bare = without_spaces(F.col(text))
+    return docs.select(
+        F.sha2(bare, 256).alias("sha256"), bare.cast("binary").alias("text"),
+        F.length(full_text(F.col(text))).cast("long").alias("n_chars"),
+        F.col(doc_id).cast("long").alias("doc_id"), F.lit(1).cast("long").alias("n"), *others)
+
+
 def find_owners(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` without its text, and which row of equal texts stays.
 
@@ -131,12 +156,8 @@ def find_owners(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     names are replaced.
     """
     bare = without_spaces(F.col(text))
-    rows = docs.select(
-        F.sha2(bare, 256).alias("sha256"), bare.cast("binary").alias("text"),
-        F.length(full_text(F.col(text))).cast("long").alias("n_chars"),
-        F.col(doc_id).cast("long").alias("doc_id"), F.lit(1).cast("long").alias("n"))
     owners = (
-        rows.mapInArrow(distinct_texts, ENTRY)
+        text_entries(docs, doc_id, text).mapInArrow(distinct_texts, ENTRY)
         .repartition(F.length("text"), "sha256")
         .sortWithinPartitions(F.substring("text", 1, 32), "sha256")
         .mapInArrow(distinct_texts, ENTRY)
@@ -147,9 +168,13 @@ def find_owners(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents of which `find_owners` keeps the row, with their columns.
+    """Exactly one document of each text, the one that `find_owners` names, with its columns.
 
-    Documents with equal ids and texts stay once.
+    Documents without an id, and those that repeat an id, count like any other.
     """
-    kept = find_owners(docs.select("doc_id", "text")).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    row = F.struct(*docs.columns).alias("row")
+    entry = StructType.fromDDL(ENTRY).add(docs.select(row).schema["row"])
+    # The text without white space is made again after the shuffle, so each text moves once.
+    firsts = text_entries(docs, "doc_id", "text", row).mapInArrow(distinct_texts, entry).select("sha256", "row")
+    dealt = firsts.repartition("sha256").sortWithinPartitions("sha256").select("row.*", "row")
+    return text_entries(dealt, "doc_id", "text", F.col("row")).mapInArrow(distinct_texts, entry).select("row.*")

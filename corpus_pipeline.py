@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import exact_dedup, mixing, near_dedup, pieces, queries, toxicity
@@ -23,6 +23,11 @@ from clicktrail.sources.tables import read_table
 SOURCE_BALANCE = 0.75
 
 
+def document_key() -> Column:
+    """The document's id; one without an id gets a number by its text, from 2^62 on."""
+    return F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62)))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a classifier fitted on the table `labels` doesn't call toxic."""
     labels = read_table(spark, data_dir, "labels")
@@ -38,16 +43,17 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    groups = near_dedup.near_duplicates(docs.select("doc_id", "text"))
-    later = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("key", document_key())
+    groups = near_dedup.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(later, "key", "left_anti").select(docs.columns)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document once, and those of small sources up to three times."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    sized = docs.withColumns({"size": word_count(F.col("text")), "key": document_key()})
     sizes = mixing.source_sizes(sized).withColumn("weight", F.pow(F.greatest("source_size", F.lit(1)), F.lit(SOURCE_BALANCE)))
-    mix = mixing.mix_sources(sized, mixing.source_targets(sizes, whole_epoch=True))
+    mix = mixing.mix_sources(sized, mixing.source_targets(sizes, whole_epoch=True), doc_id="key")
     return mixing.mixed_documents(mix).select(docs.columns)
 
 

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from clicktrail.llm import (
     anchor_dedup, exact_dedup, fingerprints, language, licenses, mixing, near_dedup, pieces, suffix_dedup, toxicity,
 )
@@ -134,6 +135,27 @@ def test_exact_copies(docs, texts):
         assert got[i].text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_one_document_of_each_text_stays(spark):
+    """Also where ids are missing or repeated."""
+    rows = [(None, "one  text", "b"), (None, "one text", "a"), (None, "alone", "a"), (4, "twice", "a"), (4, "twice", "a"),
+            (4, "same id", "a"), (7, "with id", "a"), (None, "with id", "a"), (5, "with id", "a"), (8, None, "a"), (9, " ", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for parts in (1, 7):
+        kept = exact_dedup.drop_copies(docs.repartition(parts))
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted([
+            (None, "one  text", "b"), (None, "alone", "a"), (4, "twice", "a"), (4, "same id", "a"), (5, "with id", "a"),
+            (9, " ", "a")], key=str)
+
+
+def test_near_copies_without_ids(spark):
+    base = sentence(random.Random(8), 200)
+    rows = [(None, base), (None, base + " end"), (None, sentence(random.Random(9), 50)), (3, base + " stop"), (6, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[2], rows[3], rows[4]], key=str)
+
+
 def test_trie_keeps_the_least_owner():
     trie = exact_dedup.PatriciaTrie()
     rng = random.Random(1)
