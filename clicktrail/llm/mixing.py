@@ -107,5 +107,5 @@ def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0, size: str =
 
 
 def mixed_documents(mix: DataFrame) -> DataFrame:
-    """The mix as rows: each document as often as its `copies` say."""
-    return mix.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_copy")
+    """The mix as rows: each document as often as its `copies` say, with the number of the `copy` from 1."""
+    return mix.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))

@@ -3,23 +3,27 @@
 A byte-pair model cuts a text into pieces by merging neighbours, best merge
 first.  With dropout some merges are skipped, so that the same word appears in
 different segmentations and a language model learns from all of them.  Whether
-a merge is skipped depends on a hash of the seed, the word, its variant and the
-place in the word.  Reruns, retried tasks and other partitionings therefore
-give the same pieces.  Every occurrence of a word gets one of `VARIANTS`
-variants, by document and place.
+a merge is skipped depends on a hash of the seed, the document, the word's place
+in it and the merge's place in the word.  Every occurrence of a word is
+therefore cut anew, while reruns, retried tasks and other partitionings give the
+same pieces.
 
 The texts can be restored exactly from the pieces, with any dropout.
 Characters without a piece of their own, and the character that stands for a
 space inside pieces, are written as byte pieces.
 
-Merges never cross from a word to the next space, so texts are cut there, and
-each distinct word and variant is merged once per batch.  Words of similar length are merged side
-by side; long ones take an agenda each.
+Merges never cross from a word to the next space, so texts are cut there.  Each
+distinct word is merged once without dropout, and the merges made are noted.  An
+occurrence that skips none of them has the same pieces: a skipped merge that
+wasn't the best one at any time changes nothing.  Only the other occurrences are
+merged one by one.  Words of similar length are merged side by side; long ones
+take an agenda each.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -31,11 +35,12 @@ from pyspark.sql import functions as F
 from clicktrail.llm.text_hashes import MULTIPLIER, mix, prefix_sums, span_hashes
 
 SPACE = "▁"
-VARIANTS = 4
 BATCH_CHARS = 4 << 20
 # Upper word lengths, in characters, of the groups that are merged side by side.
 GROUP_LENGTHS = (2, 4, 6, 8, 10, 12, 14, 16, 20, 24, 32, 48)
 KNOWN_WORDS = 400_000
+# Rows that are merged side by side at a time.
+MERGED_ROWS = 1 << 14
 NO_MERGE = np.int32(2**31 - 1)
 
 
@@ -102,16 +107,22 @@ def merges_of(model: PieceModel) -> Merges:
     return Merges(char_ids, pairs, merged.astype(np.int32), ranks.astype(np.int32), len(model.pieces), model.first_byte)
 
 
-def skipped(keys: np.ndarray, left: np.ndarray, right: np.ndarray, end: np.ndarray, dropout: float) -> np.ndarray:
-    """Whether the merge of the characters [left, right) and [right, end) of a word is skipped."""
-    place = (left.astype(np.uint64) << np.uint64(42)) ^ (right.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64)
-    return mix(keys ^ mix(place)) < np.uint64(int(dropout * (2**64 - 1)))
+def merge_places(left: np.ndarray, right: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for the merge of the characters [left, right) and [right, end) of a word."""
+    return mix((left.astype(np.uint64) << np.uint64(42)) ^ (right.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64))
 
 
-def merge_words(ids: np.ndarray, keys: np.ndarray, merges: Merges, dropout: float) -> np.ndarray:
+def skipped(keys: np.ndarray, places: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether merges are skipped, by the keys of the words' occurrences and `merge_places`."""
+    return mix(keys ^ places) < np.uint64(int(dropout * (2**64 - 1)))
+
+
+def merge_words(ids: np.ndarray, keys: np.ndarray, merges: Merges, dropout: float,
+                made: np.ndarray | None = None) -> np.ndarray:
     """Merges each row of character ids as far as it goes; rows are filled with -1.
 
     Each round makes the best merge of every row, the leftmost of equal ones.
+    made: takes the `merge_places` of each row's merges, one column per round.
     """
     done = np.full(ids.shape, -1, dtype=np.int32)
     rows = np.arange(len(ids))
@@ -122,7 +133,7 @@ def merge_words(ids: np.ndarray, keys: np.ndarray, merges: Merges, dropout: floa
     def candidates(left, right, key, start, middle, end):
         into, rank = merges.look_up(left, right)
         if dropout > 0:
-            rank = np.where(skipped(key, start, middle, end, dropout), NO_MERGE, rank)
+            rank = np.where(skipped(key, merge_places(start, middle, end), dropout), NO_MERGE, rank)
         return into, rank
 
     key_grid = np.repeat(keys[:, None], ids.shape[1] - 1, axis=1)
@@ -138,6 +149,9 @@ def merge_words(ids: np.ndarray, keys: np.ndarray, merges: Merges, dropout: floa
             here = np.arange(len(rows))
             if not len(rows):
                 break
+        if made is not None:
+            made[rows, made.shape[1] - ids.shape[1] + 1] = merge_places(
+                places[here, best], places[here, best + 1], places[here, best + 2])
         ids[here, best] = into[here, best]
         if ids.shape[1] == 2:
             done[rows, 0] = ids[:, 0]
@@ -175,7 +189,7 @@ def merge_long_word(ids: np.ndarray, key: np.uint64, merges: Merges, dropout: fl
         into, rank = merges.look_up(np.array([piece[i] for i in lefts]), np.array([piece[i] for i in rights]))
         if dropout > 0:
             keys = np.full(len(lefts), key, dtype=np.uint64)
-            out = skipped(keys, np.array(lefts), np.array(rights), np.array([end[i] for i in rights]), dropout)
+            out = skipped(keys, merge_places(np.array(lefts), np.array(rights), np.array([end[i] for i in rights])), dropout)
             rank = np.where(out, NO_MERGE, rank)
         for i, j, to, r in zip(lefts, rights, into.tolist(), rank.tolist()):
             if r != NO_MERGE:
@@ -193,12 +207,33 @@ def merge_long_word(ids: np.ndarray, key: np.uint64, merges: Merges, dropout: fl
     return np.array([p for p in piece if p >= 0], dtype=np.int32)
 
 
+def word_groups(lengths: np.ndarray) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Words of similar length: the greatest length, and at most `MERGED_ROWS` words; None and the long ones last."""
+    group = np.searchsorted(GROUP_LENGTHS, lengths)
+    for number, upper in enumerate((*GROUP_LENGTHS, None)):
+        words = np.flatnonzero(group == number)
+        for first in range(0, len(words), MERGED_ROWS):
+            yield upper, words[first:first + MERGED_ROWS]
+
+
+def word_grid(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, upper: int) -> np.ndarray:
+    """The character ids of each word as a row, filled with -1."""
+    at = starts[:, None] + np.arange(upper)
+    return np.where(np.arange(upper) < lengths[:, None], ids[np.minimum(at, len(ids) - 1)], -1)
+
+
+def spread(values: np.ndarray, begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The stretches of `values` with these begins and lengths, one after another."""
+    return values[np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
+
+
 def encode_texts(texts: list[str], salts: np.ndarray, model: PieceModel, dropout: float, seed: int,
-                 known: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
+                 known: dict[int, tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """The pieces of all texts in a row, and where each text's pieces end.
 
-    salts: a number per text that varies its segmentations.  known: pieces of
-    words met before, by hash; the call adds to it.
+    salts: a number per text that varies its segmentations.  known: for words
+    met before, by hash, their pieces without dropout and the merges that led
+    there; the call adds to it.
     """
     merges = merges_of(model)
     chars = np.frombuffer("".join(" " + t if t else "" for t in texts).encode("utf-32-le"), dtype=np.uint32)
@@ -212,56 +247,72 @@ def encode_texts(texts: list[str], salts: np.ndarray, model: PieceModel, dropout
     starts[bounds[:-1][sizes > 0]] = True
     starts = np.flatnonzero(starts)
     ends = np.append(starts[1:], len(chars))[:len(starts)]
+    lengths = ends - starts
 
-    text = np.searchsorted(bounds, starts, side="right") - 1
-    place = mix(salts[text] + (starts - bounds[text]).astype(np.uint64), seed)
-    variants = place % np.uint64(VARIANTS) if dropout > 0 else np.zeros(len(starts), dtype=np.uint64)
-    words = span_hashes(prefix_sums(mix(chars.astype(np.uint64))), starts, ends, seed) ^ mix(variants, seed + 1)
+    words = span_hashes(prefix_sums(mix(chars.astype(np.uint64))), starts, ends, seed)
     keys, first, which = np.unique(words, return_index=True, return_inverse=True)
-
     if len(known) > KNOWN_WORDS:
         known.clear()
     key_list = keys.tolist()
-    new = np.array([i for i, k in enumerate(key_list) if k not in known], dtype=np.int64)
-    lengths = (ends - starts)[first]
-    lower = 0
-    for upper in (*GROUP_LENGTHS, None):
-        group = new[(lengths[new] > lower) & ((lengths[new] <= upper) if upper else True)]
-        lower = upper or 0
+    # With dropout hardly a long word skips nothing, so each is merged where it stands.
+    plain = (lengths[first] <= GROUP_LENGTHS[-1]) | (dropout == 0)
+    new = np.array([i for i, k in enumerate(key_list) if plain[i] and k not in known], dtype=np.int64)
+    for upper, group in word_groups(lengths[first[new]]):
+        group = new[group]
+        at = first[group]
+        no_keys = np.zeros(len(group), dtype=np.uint64)
         if upper is None:
-            for i in group:
-                at = first[i]
-                known[key_list[i]] = merge_long_word(ids[starts[at]:ends[at]], keys[i], merges, dropout).tobytes()
-        elif len(group):
-            at = starts[first[group]][:, None] + np.arange(upper)
-            inside = np.arange(upper) < lengths[group][:, None]
-            grid = np.where(inside, ids[np.minimum(at, len(ids) - 1)], -1)
-            merged = merge_words(grid, keys[group], merges, dropout)
-            for i, row, n in zip(group.tolist(), merged, (merged >= 0).sum(axis=1).tolist()):
-                known[key_list[i]] = row[:n].tobytes()
+            for i, word in zip(group.tolist(), at.tolist()):
+                known[key_list[i]] = merge_long_word(ids[starts[word]:ends[word]], no_keys[0], merges, 0).tobytes(), b""
+            continue
+        made = np.zeros((len(group), upper - 1), dtype=np.uint64)
+        merged = merge_words(word_grid(ids, starts[at], lengths[at], upper), no_keys, merges, 0, made)
+        n_pieces = (merged >= 0).sum(axis=1)
+        for i, row, n, path, n_made in zip(group.tolist(), merged, n_pieces.tolist(), made, (lengths[at] - n_pieces).tolist()):
+            known[key_list[i]] = row[:n].tobytes(), path[:n_made].tobytes()
     # A character without a piece is a word of its own here: its UTF-8 bytes follow instead.
     for i in new[alone[starts[first[new]]]].tolist():
         spelled = np.frombuffer(chr(chars[starts[first[i]]]).encode(), dtype=np.uint8).astype(np.int32)
-        known[key_list[i]] = (spelled + merges.first_byte).tobytes()
-
-    found = [known[k] for k in key_list]
-    flat = np.frombuffer(b"".join(found), dtype=np.int32)
-    counts = np.array([len(f) // 4 for f in found], dtype=np.int64)
-    begins = np.cumsum(counts) - counts
-    per_word = counts[which]
+        known[key_list[i]] = (spelled + merges.first_byte).tobytes(), b""
+
+    found = [known[k] if p else (b"", b"") for k, p in zip(key_list, plain.tolist())]
+    pools = [np.frombuffer(b"".join(f[0] for f in found), dtype=np.int32)]
+    counts = np.array([len(f[0]) // 4 for f in found], dtype=np.int64)
+    begins, per_word = (np.cumsum(counts) - counts)[which], counts[which]
+    if dropout > 0:
+        text = np.searchsorted(bounds, starts, side="right") - 1
+        places = mix(salts[text] + (starts - bounds[text]).astype(np.uint64), seed)
+        path = np.frombuffer(b"".join(f[1] for f in found), dtype=np.uint64)
+        steps = np.array([len(f[1]) // 8 for f in found], dtype=np.int64)
+        n_steps = steps[which]
+        out = skipped(np.repeat(places, n_steps), spread(path, (np.cumsum(steps) - steps)[which], n_steps), dropout)
+        differs = ~plain[which]
+        differs[np.repeat(np.arange(len(which)), n_steps)[out]] = True
+        differs = np.flatnonzero(differs)
+        offset = len(pools[0])
+        for upper, group in word_groups(lengths[differs]):
+            group = differs[group]
+            if upper is None:
+                rows = [merge_long_word(ids[starts[i]:ends[i]], places[i], merges, dropout) for i in group]
+                pool, n_pieces = np.concatenate(rows), np.array([len(row) for row in rows], dtype=np.int64)
+            else:
+                merged = merge_words(word_grid(ids, starts[group], lengths[group], upper), places[group], merges, dropout)
+                pool, n_pieces = merged[merged >= 0], (merged >= 0).sum(axis=1)
+            begins[group], per_word[group] = offset + np.cumsum(n_pieces) - n_pieces, n_pieces
+            pools.append(pool)
+            offset += len(pool)
     total = np.concatenate([[0], np.cumsum(per_word)])
-    pieces = flat[np.repeat(begins[which] - total[:-1], per_word) + np.arange(total[-1])]
-    return pieces, total[np.searchsorted(starts, bounds[1:])]
+    return spread(np.concatenate(pools), begins, per_word), total[np.searchsorted(starts, bounds[1:])]
 
 
 def encode(model: PieceModel, dropout: float = 0.1, seed: int = 0):
     """A function from a text column and a column of numbers (the documents'
-    ids) to the text's piece ids.
+    ids, or hashes of id and copy) to the text's piece ids.
 
     dropout: the share of merges that are skipped, 0 to below 1.  Null and empty
     texts have no pieces; a null id counts as 0.
     """
-    known: dict[int, bytes] = {}
+    known: dict[int, tuple[bytes, bytes]] = {}
 
     @F.arrow_udf("array<int>")
     def pieces_of(texts: pa.Array, numbers: pa.Array) -> pa.Array:

@@ -2,7 +2,7 @@
 
 `STAGES` lists the steps.  Each takes the session, the documents that the step
 before kept, and the folder of the tables, and returns a DataFrame; all but the
-last return the columns of `documents`.  `run` applies them one after another
+last return the columns of `documents`, the source mix also the number of the copy.  `run` applies them one after another
 and writes each result to the shared folder, so a lost executor costs tasks of
 one step only.
 """
@@ -50,17 +50,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document once, and those of small sources up to three times."""
+    """Every document once, and those of small sources up to three times; `copy` numbers the times."""
     sized = docs.withColumns({"size": word_count(F.col("text")), "key": document_key()})
     sizes = mixing.source_sizes(sized).withColumn("weight", F.pow(F.greatest("source_size", F.lit(1)), F.lit(SOURCE_BALANCE)))
     mix = mixing.mix_sources(sized, mixing.source_targets(sizes, whole_epoch=True), doc_id="key")
-    return mixing.mixed_documents(mix).select(docs.columns)
+    return mixing.mixed_documents(mix).select(*docs.columns, "copy")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of every text, cut with merge-dropout."""
+    """Piece ids of every text, cut with merge-dropout, each copy of a document in its own way."""
     model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL))
-    return docs.select("doc_id", "lang", "source", pieces.encode(model)("text", "doc_id").alias("pieces"))
+    return docs.select("doc_id", "lang", "source", pieces.encode(model)("text", F.xxhash64(document_key(), "copy")).alias("pieces"))
 
 
 STAGES = [

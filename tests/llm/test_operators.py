@@ -244,6 +244,26 @@ def test_pieces_match_the_library_and_decode(docs, texts):
         assert row.back == (row.text or "")
 
 
+def test_every_occurrence_is_cut_anew(spark):
+    """As if each had been merged by itself, also where the usual pieces are taken from the list of known words."""
+    model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [" ".join(["international"] * 3000)]
+    ids, _ = pieces.encode_texts(texts, np.array([7], dtype=np.uint64), model, 0.1, 0, {})
+    cuts = Counter("|".join(model.pieces[i] for i in ids.tolist()).split("|▁")[1:])
+    assert len(cuts) > 10
+
+    merges, word = pieces.merges_of(model), " international"
+    chars = merges.char_ids[np.frombuffer(word.encode("utf-32-le"), dtype=np.uint32)]
+    places = pieces.mix(np.uint64(7) + np.arange(3000, dtype=np.uint64) * np.uint64(len(word)), 0)
+    alone = [pieces.merge_long_word(chars, place, merges, 0.1) for place in places]
+    assert np.concatenate(alone).tolist() == ids.tolist()
+
+    docs = spark.createDataFrame([(1, texts[0], "en", "s", copy) for copy in (1, 2)],
+                                 "doc_id long, text string, lang string, source string, copy int")
+    first, second = corpus_pipeline.encode_texts(spark, docs, "").collect()
+    assert first.pieces != second.pieces
+
+
 def test_empty_tables(no_docs):
     for operator in (anchor_dedup.remove_repeated_passages, suffix_dedup.remove_repeated_strings,
                      near_dedup.near_duplicates, exact_dedup.find_owners, licenses.scan_licenses,
