@@ -1,6 +1,11 @@
-"""License scans: exact phrases, and notices that resemble a template.
+"""License scans: names of licenses, and notices that resemble a template.
 
-The second part is an exact set-similarity join between blocks of the texts
+One word can make another license of a name, so names are matched word by word,
+and where one holds another only the longer one counts.  Licenses that are often
+given without their name are found by the paragraph that grants the rights.
+These are long enough to be told apart by most of their words.
+
+The search for such paragraphs is an exact set-similarity join between blocks of the texts
 and a list of templates.  A block matches a template if it holds at least
 `threshold` of the template's distinct words.  Template words are ordered by
 how many documents hold them, rarest first.  A block that lacks all of a
@@ -28,15 +33,49 @@ LICENSE_PHRASES = {
     "apache license": "apache",
     "general public license": "gpl",
 }
-# Usual notices, with the label each one gives.
+# Names as patterns over lower-case words with one space between them.
+LICENSE_NAMES = {
+    "cc-by-nc-sa": "creative commons attribution non ?commercial share ?alike|cc by nc sa",
+    "cc-by-nc-nd": "creative commons attribution non ?commercial no ?deriv(?:ative)?s|cc by nc nd",
+    "cc-by-nc": "creative commons attribution non ?commercial|cc by nc",
+    "cc-by-sa": "creative commons attribution share ?alike|cc by sa",
+    "cc-by-nd": "creative commons attribution no ?deriv(?:ative)?s|cc by nd",
+    "cc-by": "creative commons attribution|cc by",
+    "cc0": "creative commons zero|cc0",
+    "lgpl": "(?:lesser|library) general public license",
+    "agpl": "affero general public license",
+    "gpl": "general public license",
+    "mpl": "mozilla public license",
+    "epl": "eclipse public license",
+    "apache": "apache (?:software )?license",
+    "mit": "mit license",
+    "bsd": "bsd (?:[0234] clause )?(?:style )?license|bsd [234] clause",
+    "isc": "isc license",
+    "zlib": "zlib license",
+    "boost": "boost software license",
+    "artistic": "artistic license",
+}
+# Every name holds one of these words.
+NAME_WORDS = ("license", "creative", "cc", "cc0", "bsd")
+# Paragraphs that grant the rights without naming the license.
 LICENSE_TEMPLATES = (
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
+            "list of conditions and the following disclaimer"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+             "to alter it and redistribute it freely, subject to the following restrictions"),
+    ("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+              "and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, "
+              "distribute, execute, and transmit the Software, and to prepare derivative works of the Software"),
+    ("unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+                  "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled "
+                  "binary, for any purpose, commercial or non-commercial, and by any means"),
 )
 THRESHOLD = 0.8
 
@@ -70,15 +109,30 @@ def phrase_places(words: Column, phrase: str) -> Column:
     return F.when(F.array_contains(words, parts[-1]), places).otherwise(F.array().cast("array<bigint>"))
 
 
+def named_licenses(words: Column, phrases: Mapping[str, str]) -> Column:
+    """The labels of the names and phrases in a text, without those that lie inside a longer one; null if none."""
+    names = [*LICENSE_NAMES.items(), *((label, re.escape(phrase)) for phrase, label in phrases.items())]
+    either = "|".join(f"(?:{pattern})" for _, pattern in names)
+    # A longer name begins earlier or stands before the shorter one in the list.
+    found = F.regexp_extract_all(F.array_join(words, " "), F.lit(rf"(?<![^ ])(?:{either})(?![^ ])"), F.lit(0))
+
+    def label_of(name: Column) -> Column:
+        return F.coalesce(*(F.when(name.rlike(f"^(?:{pattern})$"), F.lit(label)) for label, pattern in names))
+
+    known = sorted({*NAME_WORDS, *(phrase.split()[-1] for phrase in phrases)})
+    return F.when(F.arrays_overlap(words, F.array(*map(F.lit, known))), F.transform(found, label_of))
+
+
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = LICENSE_PHRASES,
                   templates: Sequence[tuple[str, str]] = LICENSE_TEMPLATES, threshold: float = THRESHOLD,
                   text: str = "text") -> DataFrame:
     """`docs` without its text, and what was found in it.
 
     n_words, n_base (places of phrases), first_word and last_word (least and
-    greatest such place; null if none), base_labels and labels (arrays, sorted;
-    the second also has the labels of matching templates), score (the largest
-    share of a template's words in one matching block, 1 for a phrase, else 0).
+    greatest such place; null if none), base_labels (of the phrases) and labels (of
+    all names, phrases and matching templates, but not of a phrase that is only part
+    of a longer name), both sorted arrays, score (the largest share of a template's
+    words in one matching block, 1 for a name or phrase, else 0).
     Null and empty texts have no words and no labels.  Columns of `docs` with
     these names are replaced.
     """
@@ -122,6 +176,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = LICENSE_PHRASES,
     places = {phrase: phrase_places(F.col("words"), phrase) for phrase in phrases}
     found = words.withColumn("_blocks", F.when(candidate, blocks)).withColumns({
         "_similar": F.when(F.col("_blocks").isNotNull(), best),
+        "_named": F.coalesce(named_licenses(F.col("words"), phrases), F.array().cast("array<string>")),
         "_places": F.array(*(F.struct(F.lit(label).alias("label"), places[phrase].alias("at"))
                              for phrase, label in phrases.items())),
     })
@@ -136,7 +191,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = LICENSE_PHRASES,
         "n_base": F.size("_at").cast("long"),
         "first_word": F.array_min("_at"),
         "last_word": F.array_max("_at"),
-        "labels": F.array_sort(F.array_union("base_labels", similar)),
-        "score": F.when(F.size("_at") > 0, 1.0).otherwise(
+        "labels": F.array_sort(F.array_union("_named", similar)),
+        "score": F.when((F.size("_at") > 0) | (F.size("_named") > 0), 1.0).otherwise(
             F.coalesce(F.array_max(F.transform("_similar", lambda m: m["share"])), F.lit(0.0))),
-    }).drop("words", "_blocks", "_similar", "_places", "_at")
+    }).drop("words", "_blocks", "_similar", "_named", "_places", "_at")

@@ -191,6 +191,21 @@ def test_licenses(spark):
         (2, 2, 5, ["apache", "gpl"]), (0, None, None, [])]
 
 
+def test_licenses_that_differ_in_a_word(spark):
+    notices = {
+        "Licensed under the Mozilla Public License, Version 2.0": ["mpl"],
+        "The tool is released under the BSD license": ["bsd"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "CC BY-NC-SA 4.0, and parts under CC-BY": ["cc-by", "cc-by-nc-sa"],
+        "under the GNU Lesser General Public License": ["lgpl"],
+        "Released under the permit license": [],
+    } | {f"Some words before. {text}. And after.": [label] for label, text in licenses.LICENSE_TEMPLATES}
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    got = by_id(licenses.scan_licenses(docs))
+    assert [got[i].labels for i in range(len(notices))] == list(notices.values())
+
+
 def test_fingerprints(docs, texts):
     got = by_id(fingerprints.edit_resistance(docs))
     order = sorted(texts, reverse=True)
