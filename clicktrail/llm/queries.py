@@ -13,12 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import (
-    anchor_dedup, exact_dedup, fingerprints, language, licenses, mixing, near_dedup, pieces, suffix_dedup, toxicity,
+    alignment, anchor_dedup, exact_dedup, fingerprints, language, licenses, mixing, near_dedup, personal_data, phrases,
+    pieces, suffix_dedup, toxicity,
 )
 from clicktrail.llm.columns import word_count
+from clicktrail.operators.ranking import top_n_per_group
+from clicktrail.runtime import work_folder
 from clicktrail.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_MODEL = "byte_bpe_50k.json"
+PHRASES_PER_LANGUAGE = 2000
 
 
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -102,3 +107,41 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur elsewhere."""
     cut = anchor_dedup.remove_repeated_passages(documents(spark, data_dir, "doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how common the token pairs are that end together."""
+    folder = model_dir or os.environ["TOKENIZER_DIR"]
+    pair = alignment.TokenizerPair.read(os.path.join(folder, BYTE_LEVEL_MODEL), os.path.join(folder, PIECE_MODEL))
+    aligned = alignment.align_tokens(documents(spark, data_dir, "doc_id", "text"), pair).select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups",
+        F.size("links").cast("long").alias("n_links"), "links",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    path = work_folder(spark, "aligned-tokens")
+    aligned.write.parquet(path)
+    return alignment.rate_links(spark.read.schema(aligned.schema).parquet(path), pair).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    found = phrases.collocations(documents(spark, data_dir, "lang", "text"))
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    return top_n_per_group(found, ["lang"], order, PHRASES_PER_LANGUAGE).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds e-mail addresses, IP addresses, card and phone numbers."""
+    found = personal_data.find_personal_data(documents(spark, data_dir, "doc_id", "text"))
+    plain = F.filter("spans", lambda span: ~span.disguised)
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(number, personal_data.KINDS), F.sha2(written(plain), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"))
