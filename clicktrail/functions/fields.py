@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # `\z` anchors at the very end, where `$` would also accept a trailing line break.
 STRICT_INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
+# Spark's own cast to a date also accepts other forms, such as a year alone.
+CALENDAR_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
 # The text that marks an absent keyword or id list (case-sensitive).
 ABSENT_TEXT = "null"
 
@@ -39,6 +42,12 @@ def is_strict_long(c: str | Column) -> Column:
     return F.coalesce(strict_long(c).isNotNull(), F.lit(False))
 
 
+def calendar_date(c: str | Column) -> Column:
+    """The DATE of a text that is a calendar date written `YYYY-MM-DD`, else NULL.  Never raises."""
+    text = _col(c)
+    return F.when(text.rlike(CALENDAR_DATE_PATTERN), text.try_cast("date"))
+
+
 def absent_text(c: str | Column) -> Column:
     """True when a keyword or list field is absent: SQL NULL or exactly `null`."""
     text = _col(c)

@@ -17,11 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from clicktrail.functions.fields import calendar_date
 from clicktrail.sources.log_lines import ACCEPTED, PARSED_COLUMNS, QUARANTINED, classify_lines
 
-# Partition column of the action table: the log date field with any byte-order
-# mark removed, so that it is a clean folder name; `date` keeps the exact text.
+# Partition column of the action table: the log date field without a byte-order
+# mark.  A valid line may hold any text there, too long or odd for a folder name,
+# so lines without a calendar date share one folder; `date` keeps the exact text.
 PARTITION_COLUMN = "log_date"
+NO_DATE = "other"
 
 QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 
@@ -42,13 +45,12 @@ def order_key() -> Column:
     return F.struct("file_name", "line_no")
 
 
-def ingest_rows(lines: DataFrame) -> DataFrame:
-    """All lines classified, with `seq` (file, line) and the partition value."""
-    return classify_lines(lines).withColumns(
-        {
-            "seq": order_key(),
-            PARTITION_COLUMN: F.when(F.col("status") == ACCEPTED, F.regexp_replace("date", "\ufeff", "")),
-        }
+def ingest_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """All lines classified, with `seq` (file, line), the partition value and the columns in `keep`."""
+    log_date = F.regexp_replace("date", "\ufeff", "")
+    folder = F.when(calendar_date(log_date).isNotNull(), log_date).otherwise(F.lit(NO_DATE))
+    return classify_lines(lines, keep).withColumns(
+        {"seq": order_key(), PARTITION_COLUMN: F.when(F.col("status") == ACCEPTED, folder)}
     )
 
 

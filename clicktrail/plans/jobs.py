@@ -1,6 +1,6 @@
-"""The three end-to-end jobs: raw log lines in, a written report out.
+"""The end-to-end jobs, each with a written report.
 
-Each job validates every line, quarantines the malformed ones, loads the valid
+The three over raw log lines validate every line, quarantines the malformed ones, loads the valid
 ones into the typed action table, runs its analysis over that table with one
 scan, and writes the report.  The report is returned as read back from its
 folder.
@@ -12,12 +12,14 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clicktrail.operators.categories import top_categories
-from clicktrail.operators.funnel import DEFAULT_FUNNEL, page_conversion
+from clicktrail.operators.funnel import DEFAULT_FUNNEL, page_conversion, parse_funnel
+from clicktrail.operators.progress import session_depths, sessions_reaching
 from clicktrail.operators.sessions import top_sessions_per_category
 from clicktrail.plans.ingest import ingest_action_log
-from clicktrail.plans.sinks import write_report
+from clicktrail.plans.sinks import write_report, write_result
 
 TOP_N = 10
 
@@ -51,6 +53,22 @@ def page_conversion_job(
     return write_report(report, os.path.join(out_dir, "report"), fmt)
 
 
+def session_funnel_progress_job(actions: DataFrame, out_dir: str, pages: str | Sequence[int] = DEFAULT_FUNNEL) -> DataFrame:
+    """Every session's depth in a funnel, with the sessions that get at least so far.
+
+    Writes the sessions to `out_dir/sessions` and, for each depth from 1 on, how
+    many sessions reach it to `out_dir/depths`.
+    """
+    spark = actions.sparkSession
+    sessions_path, depths_path = os.path.join(out_dir, "sessions"), os.path.join(out_dir, "depths")
+    write_result(session_depths(actions, pages), sessions_path)
+    sessions = spark.read.parquet(sessions_path)
+    reaching = sessions_reaching(sessions, len(parse_funnel(pages)))
+    write_result(reaching.where("depth > 0"), depths_path)
+    # One row for each page of the funnel.
+    return sessions.join(F.broadcast(reaching), "depth").select("session_id", "depth", "sessions_reaching")
+
+
 def _job_sources() -> str:
     from clicktrail.sources.log_lines import VALIDATED_LINES_CTE
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators import actions as act
 from clicktrail.operators import categories as cat
-from clicktrail.operators import estimates, pagerank, paths, products, quality, traffic
+from clicktrail.operators import affinity, cohorts, estimates, pagerank, paths, products, progress, quality, searches, traffic
 from clicktrail.operators import funnel as fun
 from clicktrail.operators import sessions as ses
-from clicktrail.plans import incremental, ingest, jobs, sinks
+from clicktrail.plans import incremental, ingest, jobs, redelivery, sinks
 from clicktrail.runtime import work_folder
 from clicktrail.sources import log_lines, tables
 
@@ -183,6 +183,16 @@ def page_conversion_per_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return fun.page_conversion_per_funnel(_actions(spark, data_dir), funnels)
 
 
+def session_funnel_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each session gets along the checkout funnel, to see where shoppers give up."""
+    return jobs.session_funnel_progress_job(_actions(spark, data_dir), work_folder(spark, "funnel-progress"))
+
+
+def category_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories lose their shoppers between click, order and payment."""
+    return progress.category_purchase_funnel(_actions(spark, data_dir))
+
+
 # Products, searches, data quality and estimates -------------------------------------
 
 
@@ -200,6 +210,21 @@ def top_search_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.top_search_keywords(_actions(spark, data_dir), TOP_N)
 
 
+def search_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which searches fail: few of them lead to a click."""
+    return searches.search_click_through(_actions(spark, data_dir))
+
+
+def category_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories sell together."""
+    return affinity.category_pair_affinity(_actions(spark, data_dir))
+
+
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether users come back after their first day."""
+    return cohorts.user_retention_cohorts(_actions(spark, data_dir))
+
+
 def late_rows_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_rows_by_date(_actions(spark, data_dir))
 
@@ -232,8 +257,8 @@ def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fails when the log holds a malformed line, as the strict parse must."""
-    return log_lines.parse_actions(_lines(spark, data_dir))
+    """The log of the hosts that check their lines.  Fails on a malformed one, as the strict parse must."""
+    return log_lines.parse_actions(tables.read_table(spark, data_dir, tables.CLEAN_LOG_LINES))
 
 
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +280,11 @@ def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingested_rows(result)
 
 
+def deduplicated_action_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads every log line once, although some files were delivered again."""
+    return redelivery.deduplicated_action_log_job(_lines(spark, data_dir), work_folder(spark, "deduplicated-log")).actions
+
+
 def category_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.category_top10_job(_lines(spark, data_dir), work_folder(spark, "category-top10"))
 

@@ -199,6 +199,8 @@ FROM validated GROUP BY file_name
 
 VALID_ACTIONS_SQL = "WITH " + VALIDATED_LINES_CTE + " SELECT * FROM valid_actions"
 
+PARSE_ACTIONS_SQL = VALID_ACTIONS_SQL.replace("action_log_lines", "clean_log_lines")
+
 READ_LOG_LINES_SQL = """
 WITH files AS (
   SELECT file_name, coalesce(sum(last) OVER (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Tables this library reads, each one Parquet file or folder named `<table>.parquet`.
 VISIT_ACTIONS = "visit_actions"
 ACTION_LOG_LINES = "action_log_lines"
+CLEAN_LOG_LINES = "clean_log_lines"
 PAGE_FUNNELS = "page_funnels"
 TRACKED_CATEGORIES = "tracked_categories"
 

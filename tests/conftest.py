@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("visit_actions", "action_log_lines", "page_funnels", "tracked_categories", "events")
+TABLES = ("visit_actions", "action_log_lines", "clean_log_lines", "page_funnels", "tracked_categories", "events")
 
 
 def data_root() -> str:

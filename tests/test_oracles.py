@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from clicktrail.operators import actions, categories, funnel, paths, products, quality, sessions, traffic
-from clicktrail.plans import incremental, jobs, reports
+from clicktrail.operators import (
+    actions, affinity, categories, cohorts, funnel, paths, products, progress, quality, sessions, traffic,
+)
+from clicktrail.plans import incremental, jobs, redelivery, reports
 from clicktrail.sources import log_lines
 
 from .compare import assert_same_rows
@@ -56,6 +58,12 @@ CASES = {
     "category_session_top10_job": jobs.CATEGORY_SESSION_TOP10_JOB_SQL,
     "page_conversion_job": jobs.PAGE_CONVERSION_JOB_SQL,
     "write_report": categories.TOP_CATEGORIES_SQL,
+    "session_funnel_progress": progress.SESSION_FUNNEL_PROGRESS_SQL,
+    "category_purchase_funnel": progress.CATEGORY_PURCHASE_FUNNEL_SQL,
+    "deduplicated_action_log_job": redelivery.DEDUPLICATED_ACTION_LOG_SQL,
+    "category_pair_affinity": affinity.CATEGORY_PAIR_AFFINITY_SQL,
+    "user_retention_cohorts": cohorts.USER_RETENTION_COHORTS_SQL,
+    "parse_actions": log_lines.PARSE_ACTIONS_SQL,
     "page_entry_rates": traffic.PAGE_ENTRY_RATES_SQL,
     "hourly_page_views": traffic.HOURLY_PAGE_VIEWS_SQL,
 }
