@@ -2,75 +2,52 @@
 
 A late row lands at its time inside its session and changes the pairs around
 it: the pair it splits stops counting and two new pairs start.  So the counts
-are kept as sums of signed changes, computed by two stateful stages that
-never hold a whole session in one place:
-
-1. Per chunk, one session's rows within one minute, the state is the chunk's
-   rows in session order.  New rows are merged in, and the stage emits the
-   change of the chunk's inner pairs, one view per new row, and the chunk's
-   first and last row.
-2. Per session, the state is the ordered list of its chunks, each with its
-   first and last page.  Chunk updates are merged in, and the stage emits the
-   change of the pairs that join adjacent chunks.  A session spanning a month
-   holds at most one entry per minute.
-
-A third query sums all changes per pair (and the views per page).  Stages
-pass their output through exactly-once Parquet file sinks, each with its own
-checkpoint, so any of them can stop and resume.  State never times out.
+are kept as sums of signed changes.  One streaming query computes them in two
+stateful stages that never hold a whole session in one place:
+
+1. Per chunk, one session's rows within one minute, the state is the list of
+   the chunk's rows.  New rows are added, and the stage emits the change of the
+   chunk's inner pairs, the views of the new rows, and the chunk's first and
+   last row.
+2. Per session, the state is the list of its chunks, each with its first and
+   last row.  The stage emits the change of the pairs that join neighbouring
+   chunks.  A session spanning a month holds at most one entry per minute.
+   Changes of inner pairs pass through on lanes of their own, where they are
+   summed, so a session's size doesn't matter here.
+
+After every micro-batch its changes are added to the totals of the batch
+before, and the sums become a new version of the result.  A batch that Spark
+runs again after a failure starts from the same earlier version and gives the
+same totals.  State never times out.
 """
 
 from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from zlib import crc32
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from clicktrail.operators.funnel import DEFAULT_FUNNEL, step_frame, with_flow
 from clicktrail.operators.paths import MINUTE_CHARS
 from clicktrail.streaming.results import VersionedResult
 
-PAIR, VIEW, CHUNK = "pair", "view", "chunk"
+PAIR, VIEW = "pair", "view"
+# Lanes on which the changes within chunks travel, to be summed side by side.
+LANES = 64
 
-CHANGES = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("session_id", T.StringType()),
-        T.StructField("chunk", T.StringType()),
-        T.StructField("from_page", T.LongType()),
-        T.StructField("to_page", T.LongType()),
-        T.StructField("delta", T.LongType()),
-        T.StructField("first_time", T.StringType()),
-        T.StructField("first_seq", T.LongType()),
-        T.StructField("last_time", T.StringType()),
-        T.StructField("last_seq", T.LongType()),
-    ]
-)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-CHUNK_STATE = T.StructType(
-    [
-        T.StructField("times", T.ArrayType(T.StringType())),
-        T.StructField("seqs", T.ArrayType(T.LongType())),
-        T.StructField("pages", T.ArrayType(T.LongType())),
-    ]
-)
-
-SESSION_STATE = T.StructType(
-    [
-        T.StructField("chunks", T.ArrayType(T.StringType())),
-        T.StructField("first_times", T.ArrayType(T.StringType())),
-        T.StructField("first_seqs", T.ArrayType(T.LongType())),
-        T.StructField("first_pages", T.ArrayType(T.LongType())),
-        T.StructField("last_times", T.ArrayType(T.StringType())),
-        T.StructField("last_seqs", T.ArrayType(T.LongType())),
-        T.StructField("last_pages", T.ArrayType(T.LongType())),
-    ]
-)
+CHANGE_FIELDS = "kind string, from_page long, to_page long, change long"
+ROW_FIELDS = "action_time: string, seq: long, page_id: long"
+CHUNK_CHANGES = f"lane string, {CHANGE_FIELDS}, chunk string, first struct<{ROW_FIELDS}>, last struct<{ROW_FIELDS}>"
 
 TOTALS = T.StructType(
     [
@@ -81,158 +58,151 @@ TOTALS = T.StructType(
     ]
 )
 
-
-def _pairs(pages) -> Counter:
-    return Counter(zip(pages[:-1], pages[1:]))
-
-
-def _change_rows(session_id: str, chunk: str | None, before: Counter, after: Counter) -> list[dict]:
-    rows = []
-    for pair in set(before) | set(after):
-        delta = after.get(pair, 0) - before.get(pair, 0)
-        if delta:
-            rows.append({"kind": PAIR, "session_id": session_id, "chunk": chunk,
-                         "from_page": int(pair[0]), "to_page": int(pair[1]), "delta": int(delta)})
-    return rows
-
-
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=CHANGES.fieldNames())
-    for name in ("from_page", "to_page", "delta", "first_seq", "last_seq"):
-        frame[name] = frame[name].astype("Int64")
-    return frame
-
-
-def update_chunk(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Stage 1: merges new rows into one chunk and emits what changed."""
-    session_id, chunk = key
-    new = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        times, seqs, pages = state.get
-        old = pd.DataFrame({"action_time": list(times), "seq": list(seqs), "page_id": list(pages)})
-    else:
-        old = pd.DataFrame({"action_time": [], "seq": [], "page_id": []})
-    merged = pd.concat([old, new[["action_time", "seq", "page_id"]]], ignore_index=True)
-    merged = merged.sort_values(["action_time", "seq"], kind="mergesort", ignore_index=True)
-    merged["seq"] = merged["seq"].astype("int64")
-    merged["page_id"] = merged["page_id"].astype("int64")
-    rows = _change_rows(session_id, chunk, _pairs(list(old["page_id"])), _pairs(list(merged["page_id"])))
-    for page, count in new["page_id"].value_counts().items():
-        rows.append({"kind": VIEW, "session_id": session_id, "chunk": chunk,
-                     "from_page": int(page), "to_page": None, "delta": int(count)})
-    first, last = merged.iloc[0], merged.iloc[-1]
-    rows.append({"kind": CHUNK, "session_id": session_id, "chunk": chunk,
-                 "from_page": int(first["page_id"]), "to_page": int(last["page_id"]), "delta": 0,
-                 "first_time": first["action_time"], "first_seq": int(first["seq"]),
-                 "last_time": last["action_time"], "last_seq": int(last["seq"])})
-    state.update((list(merged["action_time"]), [int(s) for s in merged["seq"]], [int(p) for p in merged["page_id"]]))
-    yield _frame(rows)
-
-
-def update_session(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Stage 2: merges chunk updates into one session's chunk list and emits the
-    change of the pairs that join adjacent chunks.
-
-    A chunk's first row is its least (time, seq) and its last row its greatest,
-    so updates merge by taking the least and greatest, in any order.
-    """
-    (session_id,) = key
-    chunks: dict[str, list] = {}
-    if state.exists:
-        for values in zip(*state.get):
-            chunks[values[0]] = list(values[1:])
-    before = [chunks[c] for c in sorted(chunks)]
-    old_pairs = Counter((before[i][5], before[i + 1][2]) for i in range(len(before) - 1))
-    updates = pd.concat(list(batches), ignore_index=True)
-    for u in updates.itertuples(index=False):
-        first = (u.first_time, int(u.first_seq), int(u.from_page))
-        last = (u.last_time, int(u.last_seq), int(u.to_page))
-        if u.chunk in chunks:
-            entry = chunks[u.chunk]
-            if first[:2] < (entry[0], entry[1]):
-                entry[0:3] = list(first)
-            if last[:2] > (entry[3], entry[4]):
-                entry[3:6] = list(last)
-        else:
-            chunks[u.chunk] = [*first, *last]
-    order = sorted(chunks)
-    after = [chunks[c] for c in order]
-    new_pairs = Counter((after[i][5], after[i + 1][2]) for i in range(len(after) - 1))
-    rows = _change_rows(session_id, None, old_pairs, new_pairs)
-    columns = list(zip(*after))
-    state.update((order, *[list(col) for col in columns]))
-    yield _frame(rows)
+# What the stages emit.
+ActionPlace = Row("action_time", "seq", "page_id")
+ChunkChange = Row("lane", "kind", "from_page", "to_page", "change", "chunk", "first", "last")
+Change = Row("kind", "from_page", "to_page", "change")
+
+ActionRow = tuple[str | None, int | None, int | None]
+
+
+def place(row: ActionRow) -> tuple:
+    """Orders rows by time, then log position, absent values first as in a Spark sort."""
+    return tuple((value is not None, value) for value in row)
+
+
+def pair_changes(before: Iterable[tuple], after: Iterable[tuple]) -> Iterator[tuple[int | None, int | None, int]]:
+    change = Counter(after)
+    change.subtract(Counter(before))
+    return ((a, b, n) for (a, b), n in change.items() if n)
+
+
+def adjacent(pages: list) -> Iterator[tuple]:
+    return zip(pages, pages[1:])
+
+
+class ChunkChanges(StatefulProcessor):
+    """First stage: adds new rows to a chunk and emits what changed."""
+
+    def init(self, handle) -> None:
+        self.rows = handle.getListState("rows", ROW_FIELDS.replace(":", ""))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        session, chunk = key
+        new = [(r.action_time, r.seq, r.page_id) for r in rows]
+        old = sorted(map(tuple, self.rows.get()), key=place)
+        merged = sorted(old + new, key=place)
+        self.rows.appendList(new)
+        lane = f"lane {crc32(f'{session} {chunk}'.encode()) % LANES}"
+        inner = pair_changes(adjacent([r[2] for r in old]), adjacent([r[2] for r in merged]))
+        for from_page, to_page, n in inner:
+            yield ChunkChange(lane, PAIR, from_page, to_page, n, None, None, None)
+        for page, n in Counter(r[2] for r in new).items():
+            yield ChunkChange(lane, VIEW, page, None, n, None, None, None)
+        if not old or merged[0] != old[0] or merged[-1] != old[-1]:
+            yield ChunkChange(f"session {session}", None, None, None, None, chunk,
+                              ActionPlace(*merged[0]), ActionPlace(*merged[-1]))
+
+    def close(self) -> None:
+        pass
+
+
+class SessionChanges(StatefulProcessor):
+    """Second stage: keeps a session's chunks in order and emits the changed pairs
+    between them; sums what travels on the other lanes."""
+
+    def init(self, handle) -> None:
+        self.chunks = handle.getValueState("chunks", f"chunks array<struct<chunk: string, first: struct<{ROW_FIELDS}>, last: struct<{ROW_FIELDS}>>>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        if key[0].startswith("lane "):
+            sums: Counter = Counter()
+            for r in rows:
+                sums[r.kind, r.from_page, r.to_page] += r.change
+            for (kind, from_page, to_page), n in sums.items():
+                if n:
+                    yield Change(kind, from_page, to_page, n)
+            return
+        held = self.chunks.get()[0] if self.chunks.exists() else []
+        chunks = {c[0]: (tuple(c[1]), tuple(c[2])) for c in held}
+        before = self.between(chunks)
+        for r in rows:
+            chunks[r.chunk] = tuple(r.first.values()), tuple(r.last.values())
+        for from_page, to_page, n in pair_changes(before, self.between(chunks)):
+            yield Change(PAIR, from_page, to_page, n)
+        self.chunks.update(([(chunk, *ends) for chunk, ends in chunks.items()],))
+
+    @staticmethod
+    def between(chunks: dict[str, tuple[ActionRow, ActionRow]]) -> list[tuple]:
+        """The pages on both sides of every border between chunks."""
+        ends = [chunks[c] for c in sorted(chunks)]
+        return [(left[1][2], right[0][2]) for left, right in adjacent(ends)]
+
+    def close(self) -> None:
+        pass
+
+
+@contextmanager
+def state_store(spark: SparkSession, provider: str) -> Iterator[None]:
+    """Queries started inside keep their state with `provider`; a restarted one keeps its own."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, provider)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
 
 
 class StreamTransitionCounts:
-    """Transition counts (and page views) kept current over a stream of actions.
+    """Transition counts and page views kept current over a stream of actions.
 
-    `state_dir` holds the three stages' checkpoints, the two change logs and
-    the result table.  With `available_now`, each `run()` processes what has
-    arrived and stops; calling it again later resumes where it stopped.
+    `state_dir` holds the query's checkpoint and the versions of the result.  A
+    query started again with the same folder resumes where it stopped.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, chunk_chars: int = MINUTE_CHARS):
         self.spark = spark
-        self.state_dir = state_dir
+        self.checkpoint = os.path.join(state_dir, "checkpoint")
         self.chunk_chars = chunk_chars
-        self.chunk_changes = os.path.join(state_dir, "chunk_changes")
-        self.cross_changes = os.path.join(state_dir, "cross_changes")
         self.totals = VersionedResult(spark, os.path.join(state_dir, "totals"), TOTALS)
 
-    def _path(self, name: str) -> str:
-        return os.path.join(self.state_dir, "checkpoints", name)
-
-    def run(self, actions: DataFrame, available_now: bool = True) -> None:
-        """Runs the three stages over the arriving `actions` stream, in order."""
+    def start(self, actions: DataFrame, available_now: bool = True) -> StreamingQuery:
+        """Starts the query: over what has arrived, or for good with `available_now=False`."""
         trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-        rows = actions.select("session_id", "action_time", "seq", "page_id").withColumn(
-            "chunk", F.substring("action_time", 1, self.chunk_chars)
-        )
-        stage1 = (
-            rows.groupBy("session_id", "chunk")
-            .applyInPandasWithState(update_chunk, CHANGES, CHUNK_STATE, "append", GroupStateTimeout.NoTimeout)
-            .writeStream.format("parquet")
-            .option("path", self.chunk_changes)
-            .option("checkpointLocation", self._path("chunks"))
-            .trigger(**trigger)
-            .start()
-        )
-        stage1.awaitTermination()
-        changes = self.spark.readStream.schema(CHANGES).parquet(self.chunk_changes)
-        stage2 = (
-            changes.where(F.col("kind") == CHUNK)
-            .groupBy("session_id")
-            .applyInPandasWithState(update_session, CHANGES, SESSION_STATE, "append", GroupStateTimeout.NoTimeout)
-            .writeStream.format("parquet")
-            .option("path", self.cross_changes)
-            .option("checkpointLocation", self._path("sessions"))
-            .trigger(**trigger)
-            .start()
-        )
-        stage2.awaitTermination()
-        everything = changes.where(F.col("kind") != CHUNK).unionByName(
-            self.spark.readStream.schema(CHANGES).parquet(self.cross_changes)
-        )
-        sums = everything.groupBy("kind", "from_page", "to_page").agg(F.sum("delta").alias("total"))
-        stage3 = (
-            sums.writeStream.outputMode("complete")
-            .option("checkpointLocation", self._path("totals"))
-            .foreachBatch(lambda df, version: self.totals.write(df, version))
-            .trigger(**trigger)
-            .start()
-        )
-        stage3.awaitTermination()
+        # Neither key is ever NULL: rows without a session id share one session.
+        rows = actions.select(
+            F.coalesce(F.concat(F.lit("s"), "session_id"), F.lit("")).alias("session"),
+            F.coalesce(F.substring("action_time", 1, self.chunk_chars), F.lit("")).alias("chunk"),
+            "action_time", "seq", "page_id")
+        in_chunks = rows.groupBy("session", "chunk").transformWithState(ChunkChanges(), CHUNK_CHANGES, "append", "none")
+        changes = in_chunks.groupBy("lane").transformWithState(SessionChanges(), CHANGE_FIELDS, "append", "none")
+        with state_store(self.spark, ROCKS_DB):
+            return (
+                changes.writeStream.outputMode("append")
+                .option("checkpointLocation", self.checkpoint)
+                .foreachBatch(self.add_changes)
+                .trigger(**trigger)
+                .start()
+            )
+
+    def run(self, actions: DataFrame) -> None:
+        """Counts what has arrived, then stops."""
+        self.start(actions).awaitTermination()
+
+    def add_changes(self, changes: DataFrame, version: int) -> None:
+        """The totals of the version before plus this micro-batch's changes."""
+        before = self.totals.read(before=version)
+        summed = before.unionAll(changes.select("kind", "from_page", "to_page", "change")).groupBy(
+            "kind", "from_page", "to_page").agg(F.sum("total").alias("total"))
+        self.totals.write(summed.where("total > 0"), version)
 
     def transition_counts(self) -> DataFrame:
-        totals = self.totals.read()
-        return totals.where((F.col("kind") == PAIR) & (F.col("total") > 0)).select(
-            "from_page", "to_page", F.col("total").alias("transitions")
-        )
+        return self.totals.read().where(F.col("kind") == PAIR).select(
+            "from_page", "to_page", F.col("total").alias("transitions"))
 
     def page_views(self) -> DataFrame:
-        totals = self.totals.read()
-        return totals.where(F.col("kind") == VIEW).select(F.col("from_page").alias("page_id"), F.col("total").alias("views"))
+        return self.totals.read().where(F.col("kind") == VIEW).select(
+            F.col("from_page").alias("page_id"), F.col("total").alias("views"))
 
     def page_conversion(self, pages=DEFAULT_FUNNEL) -> DataFrame:
         steps = F.broadcast(step_frame(self.spark, pages))

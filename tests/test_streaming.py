@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicktrail.operators.categories import category_metrics, top_categories
 from clicktrail.operators.funnel import page_conversion
@@ -20,6 +21,7 @@ from clicktrail.streaming.aggregates import (
     stream_top_categories,
 )
 from clicktrail.streaming.ingest import StreamIngest
+from clicktrail.streaming.results import VersionedResult
 from clicktrail.streaming.sessions import StreamTransitionCounts
 from clicktrail.streaming.sources import action_stream, log_line_stream
 
@@ -97,6 +99,41 @@ def test_transitions_with_late_rows(spark, tmp_path):
     assert same(counts.page_conversion(), page_conversion(actions))
 
 
+def test_transitions_after_every_batch(spark, tmp_path):
+    """Without an end to the stream, each arrival updates the result, and a restart goes on from there."""
+    actions = golden(spark)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    arrivals = [F.col("seq") > 16, F.col("seq") <= 5, F.col("seq").between(6, 11), F.col("seq").between(12, 16)]
+    os.makedirs(landing)
+    arrived = None
+    for number, part in enumerate(arrivals):
+        if number in (0, 2):
+            counts = StreamTransitionCounts(spark, state)
+            query = counts.start(action_stream(spark, landing), available_now=False)
+        actions.where(part).coalesce(1).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+        arrived = part if arrived is None else arrived | part
+        assert counts.totals.latest_version() == number
+        assert same(counts.transition_counts(), transition_counts(actions.where(arrived)))
+        if number in (1, 3):
+            query.stop()
+    # A batch that is run again starts from the version before it.
+    counts.add_changes(spark.createDataFrame([("pair", 7, 9, 2)], "kind string, from_page long, to_page long, change long"), 3)
+    again = {(r.from_page, r.to_page): r.transitions for r in counts.transition_counts().collect()}
+    counts.add_changes(spark.createDataFrame([("pair", 7, 9, 2)], "kind string, from_page long, to_page long, change long"), 3)
+    assert {(r.from_page, r.to_page): r.transitions for r in counts.transition_counts().collect()} == again
+
+
+def test_result_versions_take_turns(spark, tmp_path):
+    result = VersionedResult(spark, str(tmp_path), T.StructType([T.StructField("n", T.LongType())]), slots=3)
+    assert result.latest_version() is None and result.read().count() == 0
+    for version in range(8):
+        result.write(spark.range(version).select(F.col("id").alias("n")), version)
+        assert result.latest_version() == version and result.read().count() == version
+    assert result.read(before=7).count() == 6
+    assert len(os.listdir(tmp_path / "versions")) == 3
+
+
 def test_stream_ingest_exactly_once(spark, tmp_path):
     lines = delivered(spark)
     landing = str(tmp_path / "landing")
