@@ -38,6 +38,8 @@ LOT_BYTES = 1 << 21
 PHRASE_ROWS = 1 << 18
 # The bit set of frequent phrases: 2^26 bits, 8 MB.
 SLOT_BITS = 26
+# So many languages are sent to every task; a table with more distinct tags is joined by shuffle.
+FEW_LANGUAGES = 20_000
 # Bits in one value of Spark's bitmap functions.
 BITMAP_BITS = 1 << 15
 
@@ -106,26 +108,25 @@ def slots_of(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return (span_hashes(sums, starts, ends) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def phrase_slots(phrases: pa.StringArray) -> np.ndarray:
+def phrase_slots(phrases: pa.Array) -> pa.Array:
+    """The bit of every phrase, the same as `Words.slots` gives for it."""
     bounds = np.frombuffer(phrases.buffers()[1], dtype=np.int32)[phrases.offset:phrases.offset + len(phrases) + 1]
     data = np.frombuffer(phrases.buffers()[2] or b"", dtype=np.uint8)
-    return slots_of(prefix_sums(byte_values()[data]), bounds[:-1], bounds[1:])
+    return pa.array(slots_of(prefix_sums(byte_values()[data]), bounds[:-1], bounds[1:]), pa.int32())
 
 
-COUNTED = "lang string, phrase string, slot int, n long"
+COUNTED = "lang string, phrase string, n long"
 
 
 def counted(lang: str, phrases: pa.StringArray) -> pa.RecordBatch:
     """Distinct phrases with their number."""
     counts = pc.value_counts(phrases)
-    distinct = counts.field("values")
-    return pa.RecordBatch.from_arrays([
-        pa.array([lang] * len(counts), pa.string()), distinct, pa.array(phrase_slots(distinct), pa.int32()),
-        counts.field("counts")], ["lang", "phrase", "slot", "n"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang] * len(counts), pa.string()), counts.field("values"), counts.field("counts")], ["lang", "phrase", "n"])
 
 
 def phrase_counts(docs: DataFrame, order: int, frequent: np.ndarray | None) -> DataFrame:
-    """How often each phrase of `order` words occurs in each language: lang, phrase, slot, n.
+    """How often each phrase of `order` words occurs in each language: lang, phrase, n.
 
     For single words, a row with an empty phrase holds the number of all words.
     """
@@ -143,16 +144,16 @@ def phrase_counts(docs: DataFrame, order: int, frequent: np.ndarray | None) -> D
                         yield counted(names[code], words.written(own[i:i + PHRASE_ROWS], order))
                     if order == 1:
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([names[code]]), pa.array([""]), pa.array([0], pa.int32()), pa.array([len(own)])],
-                            ["lang", "phrase", "slot", "n"])
+                            [pa.array([names[code]]), pa.array([""]), pa.array([len(own)])], ["lang", "phrase", "n"])
 
     known = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    return known.mapInArrow(count, COUNTED).groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("n"))
+    return known.mapInArrow(count, COUNTED).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def bit_set(phrases: DataFrame) -> np.ndarray:
     """The slots of these phrases as bits; its size doesn't depend on their number."""
-    parts = phrases.groupBy(F.shiftright("slot", 15).alias("part")).agg(
+    slots = phrases.select(F.arrow_udf(phrase_slots, "int")("phrase").alias("slot"))
+    parts = slots.groupBy(F.shiftright("slot", 15).alias("part")).agg(
         F.bitmap_construct_agg((F.col("slot") % BITMAP_BITS).cast("long")).alias("bits")).toArrow()
     bits = np.zeros((1 << SLOT_BITS) // 8, dtype=np.uint8)
     for part, values in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
@@ -190,6 +191,8 @@ def collocations(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = M
     """
     counts = frequent_phrases(docs, max_words, min_count)
     totals = counts.where("words = 0").select("lang", F.col("n").alias("total"))
+    if totals.count() <= FEW_LANGUAGES:
+        totals = F.broadcast(totals)
     counts = counts.where("words > 0")
     words = F.split("phrase", " ")
     divided = counts.where("words > 1").select(
