@@ -7,8 +7,8 @@ take only the runs that are recorded.  A run that stopped before its record
 is simply done again, so no line is lost or counted twice.
 
 `IncrementalIngest` appends each run's valid lines to the date-partitioned
-action table and its malformed lines to the quarantine; its record is the
-list of loaded files.  `DailyCategoryMetrics` keeps per-day category counts;
+action table and its malformed lines to the quarantine; its record lists the
+files loaded lately.  `DailyCategoryMetrics` keeps per-day category counts;
 each run stores its own small contribution per day, and the days it touched
 are recomputed from all contributions to them, so late lines update the days
 they belong to and a rerun changes nothing.
@@ -18,16 +18,22 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.operators.categories import category_metrics
-from clicktrail.plans.ingest import accepted_rows, quarantined_rows, typed_rows, write_ingest
+from clicktrail.plans.ingest import accepted_rows, ingest_rows, quarantined_rows, typed_rows, write_ingest
 from clicktrail.runtime import checkpoint_root
+from clicktrail.schema import LOG_LINES
 from clicktrail.sources.log_lines import PARSED_COLUMNS
+from clicktrail.streaming.results import VersionedResult
+
+# The most that one run loads: files, whose names travel in its plan, and bytes of lines.
+FILES_PER_RUN = 1000
+BYTES_PER_RUN = 256 << 30
 
 _MANIFEST_SCHEMA = T.StructType(
     [
@@ -47,74 +53,114 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
+def runs_within(files: Iterable[Row], files_per_run: int, bytes_per_run: int) -> Iterator[list[Row]]:
+    """Consecutive files in runs of bounded size; a file beyond the bound is a run alone."""
+    run: list[Row] = []
+    for file in files:
+        if run and (len(run) == files_per_run or sum(f["bytes"] for f in run) + file["bytes"] > bytes_per_run):
+            yield run
+            run = []
+        run.append(file)
+    if run:
+        yield run
+
+
 class IncrementalIngest:
-    """Loads delivered files into `state_dir` in arrival order, a few per run.
+    """Loads delivered files into `state_dir` in arrival order, in runs of bounded size.
 
     Layout below `state_dir`: `lines/run_id=<r>/status=accepted/log_date=<d>/`
     (the action table), `lines/run_id=<r>/status=quarantined/` (the
     quarantine), both written in one pass per run, and `loaded_files/` (the
-    record: one row per loaded file with the run that loaded it).
+    record: the files loaded lately, each with the run that loaded it).
+
+    Runs are numbered, and the record's version is the last run that is done.  A
+    run that was cut off has the next number and is done again under it.
+
+    A file must land within `settle` of its arrival time.  Then no file can appear
+    before the last loaded one by more than that, so the record and the search for
+    new files reach back no further, and a run costs the same however many came
+    before it.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, settle: dt.timedelta = dt.timedelta(days=7)):
         self.spark = spark
         self.state_dir = state_dir
+        self.settle = settle
         self.lines_path = os.path.join(state_dir, "lines")
-        self.manifest_path = os.path.join(state_dir, "loaded_files")
+        self.record = VersionedResult(spark, os.path.join(state_dir, "loaded_files"), _MANIFEST_SCHEMA)
 
     def loaded_files(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.manifest_path, _MANIFEST_SCHEMA)
+        """The files loaded last, back to `settle` before the latest of them."""
+        return self.record.read()
 
-    def pending_files(self, lines: DataFrame) -> DataFrame:
-        """Delivered files not yet recorded, in arrival order."""
-        files = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-        return files.join(self.loaded_files().select("file_name"), "file_name", "left_anti")
+    def _settled_before(self, loaded: DataFrame) -> dt.datetime | None:
+        latest = loaded.agg(F.max("arrived_at")).first()[0]
+        return latest - self.settle if latest else None
 
-    def run_once(self, lines: DataFrame, files_per_run: int, record: bool = True, pending: DataFrame | None = None) -> int:
+    def pending_files(self, lines: DataFrame) -> DataFrame:
+        """Delivered files not yet recorded, with their arrival time and size."""
+        loaded = self.loaded_files()
+        since = self._settled_before(loaded)
+        if since is not None:
+            lines = lines.where(F.col("arrived_at") >= F.lit(since))
+        files = lines.groupBy("file_name").agg(
+            F.max("arrived_at").alias("arrived_at"), F.coalesce(F.sum(F.octet_length("line")), F.lit(0)).alias("bytes"))
+        return files.join(loaded.select("file_name"), "file_name", "left_anti")
+
+    def _load(self, lines: DataFrame, files: Sequence[Row], record: bool = True) -> None:
+        last = self.record.latest_version()
+        run_id = 0 if last is None else last + 1
+        # At most `files_per_run` names and their time span: both filters reach the Parquet scan.
+        arrivals = [f["arrived_at"] for f in files if f["arrived_at"] is not None]
+        run_lines = lines.where(F.col("file_name").isin([f["file_name"] for f in files]))
+        if len(arrivals) == len(files):
+            run_lines = run_lines.where(F.col("arrived_at") <= F.lit(max(arrivals)))
+        write_ingest(run_lines, os.path.join(self.lines_path, f"run_id={run_id}"))
+        if record:
+            loaded = self.loaded_files().unionAll(self.spark.createDataFrame(
+                [(f["file_name"], f["arrived_at"], run_id) for f in files], _MANIFEST_SCHEMA))
+            since = self._settled_before(loaded)
+            if since is not None:
+                loaded = loaded.where(F.coalesce(F.col("arrived_at") >= F.lit(since), F.lit(True)))
+            self.record.write(loaded.coalesce(1), run_id)
+
+    def run_once(self, lines: DataFrame, files_per_run: int, record: bool = True) -> int:
         """Loads the next `files_per_run` pending files; returns how many it took.
 
         With `record=False` the run writes its output but stops before its
-        record, as a run that was cut off would.  `pending` may hold a file
-        list computed earlier (files recorded since are skipped again here).
+        record, as a run that was cut off would.
         """
-        if pending is None:
-            pending = self.pending_files(lines)
-        else:
-            pending = pending.join(self.loaded_files().select("file_name"), "file_name", "left_anti")
-        chosen = pending.orderBy("arrived_at", "file_name").limit(files_per_run).collect()
-        if not chosen:
-            return 0
-        done = self.loaded_files().agg(F.max("run_id")).first()[0]
-        run_id = 0 if done is None else done + 1
-        picked = self.spark.createDataFrame(
-            [(r["file_name"], r["arrived_at"], run_id) for r in chosen], _MANIFEST_SCHEMA
-        )
-        # At most `files_per_run` names: the filter reaches the Parquet scan.
-        run_lines = lines.where(F.col("file_name").isin([r["file_name"] for r in chosen]))
-        write_ingest(run_lines, os.path.join(self.lines_path, f"run_id={run_id}"))
-        if record:
-            picked.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        chosen = self.pending_files(lines).orderBy("arrived_at", "file_name").limit(files_per_run).collect()
+        if chosen:
+            self._load(lines, chosen, record)
         return len(chosen)
 
-    def run(self, lines: DataFrame, files_per_run: int, max_runs: int | None = None) -> int:
-        """Runs until every delivered file is loaded (or `max_runs` runs).
+    def run(self, lines: DataFrame, files_per_run: int = FILES_PER_RUN, max_runs: int | None = None,
+            bytes_per_run: int = BYTES_PER_RUN) -> int:
+        """Runs until every delivered file is loaded (or `max_runs` runs); returns the number of runs.
 
-        The list of delivered files (one row per file) is taken once and
-        checkpointed; each run then reads only the lines of its own files.
+        A run takes files until their lines reach `bytes_per_run` or their number
+        `files_per_run`.  The list of pending files is made once and checkpointed;
+        each run then reads only the lines of its own files.
         """
         checkpoint_root(self.spark)
-        pending = self.pending_files(lines).checkpoint()
-        runs = 0
-        while max_runs is None or runs < max_runs:
-            if not self.run_once(lines, files_per_run, pending=pending):
+        pending = self.pending_files(lines).orderBy("arrived_at", "file_name").checkpoint()
+        done = 0
+        for files in runs_within(pending.toLocalIterator(), files_per_run, bytes_per_run):
+            if done == max_runs:
                 break
-            runs += 1
-        return runs
+            self._load(lines, files)
+            done += 1
+        return done
 
     def _committed(self) -> DataFrame:
-        runs = self.loaded_files().select("run_id").distinct()
-        table = self.spark.read.option("basePath", self.lines_path).parquet(self.lines_path)
-        return table.join(runs, "run_id", "left_semi").drop("run_id")
+        """The rows of all runs up to the last recorded one."""
+        last = self.record.latest_version()
+        schema = ingest_rows(self.spark.createDataFrame([], LOG_LINES)).schema
+        if last is None:
+            return self.spark.createDataFrame([], schema)
+        table = self.spark.read.schema(schema.add("run_id", T.LongType())).parquet(self.lines_path)
+        return table.where(F.col("run_id") <= last).drop("run_id")
 
     def actions(self) -> DataFrame:
         """The action table: rows of recorded runs only."""

@@ -24,7 +24,6 @@ from clicktrail.sources import log_lines, tables
 TOP_N = 10
 SINGLE_CATEGORY = 1
 ODD_INPUTS_LIST = "odd_inputs"
-FILES_PER_RUN = 4
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,10 +304,10 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads the delivered files a few at a time, in arrival order, until all
-    are loaded, and returns the action table of the recorded runs."""
+    """Loads the delivered files in arrival order, in runs of bounded size, until
+    all are loaded, and returns the action table of the recorded runs."""
     loader = incremental.IncrementalIngest(spark, work_folder(spark, "incremental-ingest"))
-    loader.run(_lines(spark, data_dir), FILES_PER_RUN)
+    loader.run(_lines(spark, data_dir))
     return loader.actions()
 
 

@@ -34,10 +34,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "work", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def local_session(app_name: str = "clicktrail", cores: str = "*") -> SparkSession:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from clicktrail.plans.incremental import DailyCategoryMetrics, IncrementalIngest
+from clicktrail.plans.incremental import DailyCategoryMetrics, IncrementalIngest, runs_within
 from clicktrail.schema import LOG_LINES
 from clicktrail.sources.log_lines import valid_actions
 
@@ -52,6 +53,25 @@ def test_files_are_taken_in_arrival_order(spark, tmp_path):
     ]
 
 
+def test_runs_are_bounded_by_bytes(spark, tmp_path):
+    files = [Row(file_name=str(i), bytes=n) for i, n in enumerate([5, 5, 1, 30, 2, 2, 2, 2])]
+    runs = [[f.bytes for f in run] for run in runs_within(files, files_per_run=3, bytes_per_run=10)]
+    assert runs == [[5, 5], [1], [30], [2, 2, 2], [2]]
+    loader = IncrementalIngest(spark, str(tmp_path))
+    assert loader.run(delivered(spark), bytes_per_run=1) == 3 and loader.run(delivered(spark)) == 0
+
+
+def test_the_record_keeps_recent_files_only(spark, tmp_path):
+    """Old files leave the record and are still neither lost nor loaded again."""
+    lines = delivered(spark)
+    loader = IncrementalIngest(spark, str(tmp_path), settle=dt.timedelta(hours=5))
+    loader.run(lines, 1)
+    assert {r.file_name for r in loader.loaded_files().collect()} == {
+        "logs/dt=2024-03-02/web-000-00.log", "logs/dt=2024-03-01/web-001-00.log"}
+    assert loader.run(lines, 1) == 0
+    assert keyed(loader.actions()) == keyed(valid_actions(lines))
+
+
 def test_daily_metrics_merge_late_lines_and_ignore_reruns(spark, tmp_path):
     lines = delivered(spark)
     metrics = DailyCategoryMetrics(spark, str(tmp_path))
