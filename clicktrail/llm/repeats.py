@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.text_hashes import text_pieces
+from clicktrail.llm.text_hashes import mix, text_pieces
 
 # Ranges of hash values for each shuffle partition; a task holds one at a time.
 RANGES_PER_PARTITION = 2
@@ -51,8 +51,7 @@ class Sites:
     count: np.ndarray
     repeated: np.ndarray
 
-    # Half of the stretch's hash is enough beside the whole one of the core.
-    TYPES = {"core": np.uint64, "stretch": np.uint32, "doc": np.int64, "start": np.int32,
+    TYPES = {"core": np.uint64, "stretch": np.uint64, "doc": np.int64, "start": np.int32,
              "count": np.int32, "repeated": np.bool_}
 
     def __getitem__(self, rows) -> Sites:
@@ -114,13 +113,18 @@ def packed(sites: Sites, ranges: np.ndarray, settled: bool) -> Iterator[dict]:
             for name in Sites.TYPES}
 
 
+def range_of(core: np.ndarray, n_ranges: int) -> np.ndarray:
+    """The range that each core belongs to.  Cores may be chosen for their small hashes, so these are mixed once more."""
+    return ((mix(core, 3) >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
+
+
 def compare_in_task(parts: list[Sites], n_ranges: int, keep_first: bool) -> pa.RecordBatch:
     """What a task knows after comparing its own sites, and what it has to send on."""
     sites, covered, open_, sample = compare(Sites.joined(parts), keep_first)
     sent = sites[sample]
     if not keep_first:
         sent.repeated = covered[sample]
-    ranges = ((sent.core >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
+    ranges = range_of(sent.core, n_ranges)
     order = np.lexsort((sent.start, sent.doc, ranges))  # neighbours of one document compress well
     rows = list(packed(sent[order], ranges[order], False))
     # Settled sites go anywhere, so a frequent core doesn't fill one range.

@@ -1,17 +1,16 @@
-"""Removing repeated byte strings by a depth-limited radix sort of suffixes.
+"""Removing byte strings that occur before, found by the hashes of anchored stretches.
 
 Two texts share a string of `window` bytes exactly if two of their suffixes
-agree that far.  So the suffixes are sorted to this depth only, most
-significant digit first, and the groups left at the end are the repeated
-strings.  Groups of one suffix leave the sort after every digit.  Order between
-groups doesn't matter here, so digits are hashes and sorting is a shuffle.
-
-The first digit is the suffix's core: of the short strings in its first
-`window` bytes, the one with the least hash.  Equal strings have equal cores at
-the same place, and neighbouring suffixes mostly have theirs in common, so they
-pass this digit together as one row.  The second digit is all that such
-neighbours cover, and the last one the first `window` bytes of each suffix that
-is still undecided.
+agree that far.  Sorting the suffixes by their bytes would send every one of
+them through the shuffle, `window` times the text.  Here suffixes are grouped
+by hashes instead, in three steps, each over what the one before left undecided.
+
+The first step compares anchors: of the short strings in a suffix's first
+`window` bytes, the one with the least hash.  Equal strings have equal anchors
+at the same place, and neighbouring suffixes mostly have theirs in common, so
+they travel as one row.  The second compares all bytes that such neighbours
+cover, and the last one the first `window` bytes of each suffix that is still
+undecided.
 """
 
 from __future__ import annotations
@@ -44,7 +43,7 @@ def least_from(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def suffix_sites(window: int):
-    """First and second digit: neighbouring suffixes with the same core are one site."""
+    """First and second step: neighbouring suffixes with the same anchor are one site."""
     core = core_length(window)
 
     def find(data: np.ndarray, bounds: np.ndarray) -> Sites:
@@ -69,7 +68,7 @@ def suffix_sites(window: int):
 
 
 def suffix_starts(window: int):
-    """Last digit: the first `window` bytes of each suffix."""
+    """Last step: the first `window` bytes of each suffix."""
 
     def find(data, bounds, text, start, count) -> Sites:
         owner, at = chosen_windows(bounds, text, start, count, window)
