@@ -130,8 +130,8 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = LICENSE_PHRASES,
 
     n_words, n_base (places of phrases), first_word and last_word (least and
     greatest such place; null if none), base_labels (of the phrases) and labels (of
-    all names, phrases and matching templates, but not of a phrase that is only part
-    of a longer name), both sorted arrays, score (the largest share of a template's
+    all phrases and matching templates, and of names that are not part of a longer
+    one), both sorted arrays, score (the largest share of a template's
     words in one matching block, 1 for a name or phrase, else 0).
     Null and empty texts have no words and no labels.  Columns of `docs` with
     these names are replaced.
@@ -191,7 +191,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = LICENSE_PHRASES,
         "n_base": F.size("_at").cast("long"),
         "first_word": F.array_min("_at"),
         "last_word": F.array_max("_at"),
-        "labels": F.array_sort(F.array_union("_named", similar)),
+        "labels": F.array_sort(F.array_union(F.array_union("_named", similar), F.col("base_labels"))),
         "score": F.when((F.size("_at") > 0) | (F.size("_named") > 0), 1.0).otherwise(
             F.coalesce(F.array_max(F.transform("_similar", lambda m: m["share"])), F.lit(0.0))),
     }).drop("words", "_blocks", "_similar", "_named", "_places", "_at")
