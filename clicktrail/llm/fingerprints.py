@@ -71,11 +71,20 @@ def part_hashes(terms: Column, how_many: int, size: int, seed: int) -> Column:
 def fingerprint(text: Column, known: Column) -> Column:
     """A hash for each lexicon part, null where the text has no term of the part.
 
-    known: the value of a lexicon.  A null text is an empty one; its hashes are all null.
+    known: the value of a lexicon.  A text without a term of any part is known by
+    all its own terms instead: their hash stands for every part.  A text without
+    terms, such as a null or empty one, has only nulls.
     """
-    held = F.filter(term_hashes(text), lambda term: F.array_contains(F.get(known, bucket_of(term)), term))
-    return bound(F.sort_array(F.array_distinct(held)), lambda terms: F.concat(
-        *(part_hashes(terms, how_many, size, seed) for seed, (how_many, size) in enumerate(PARTS))))
+    def of_parts(terms: Column) -> Column:
+        return F.concat(*(part_hashes(terms, how_many, size, seed) for seed, (how_many, size) in enumerate(PARTS)))
+
+    def hashes(own: Column) -> Column:
+        held = F.filter(own, lambda term: F.array_contains(F.get(known, bucket_of(term)), term))
+        alone = F.when(F.size(own) > 0, F.xxhash64(F.sort_array(F.array_distinct(own))))
+        return bound(bound(F.sort_array(F.array_distinct(held)), of_parts), lambda parts: F.when(
+            F.exists(parts, lambda h: h.isNotNull()), parts).otherwise(F.transform(parts, lambda _: alone)))
+
+    return bound(term_hashes(text), hashes)
 
 
 def fingerprint_text(part_hashes: Column) -> Column:
