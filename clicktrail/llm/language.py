@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm.text_hashes import text_pieces
 
-# The sample of a language: so many texts, and so many characters of each.
+# The sample of a language: so many texts, and so many characters from anywhere in each.
 SAMPLE_TEXTS = 60
 SAMPLE_CHARS = 400
 STRETCH = 512
@@ -130,13 +130,19 @@ def phrase_counts(data: np.ndarray, bounds: np.ndarray, samples: tuple[tuple[str
 
 def language_samples(docs: DataFrame, seed: int = 0, texts: int = SAMPLE_TEXTS,
                      chars: int = SAMPLE_CHARS) -> tuple[tuple[str, bytes], ...]:
-    """The sample of each `lang` in `docs` (doc_id, text, lang): the starts of the
-    texts with the least hash of their id.  Rows without a text or language are
-    left out."""
+    """The sample of each `lang` in `docs` (doc_id, text, lang): a stretch of each of
+    the texts with the least hash of their id.
+
+    Where in its text a stretch lies is chosen by hash too, so that headers and
+    notices, perhaps in another language, count no more than their share of the
+    texts.  Rows without a text or language are left out; repeated rows count each time.
+    """
     order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "sample")
+    places = F.greatest(F.length("text") - chars, F.lit(0)) + 1
+    place = F.pmod(F.xxhash64(F.lit(seed), "text"), places).cast("int") + 1
     rows = (
         docs.where("lang is not null and text is not null")
-        .select("doc_id", "lang", F.substring("text", 1, chars).alias("sample"))
+        .select("doc_id", "lang", F.substring("text", place, F.lit(chars)).alias("sample"))
         .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= texts)
         .groupBy("lang").agg(F.array_sort(F.collect_list("sample")).alias("samples"))
     )
@@ -149,6 +155,7 @@ def identify_language(samples: tuple[tuple[str, bytes], ...]):
     The score is the share of phrases that the best language saves over the
     second best, 0 to 1 (1 if there is only one).  Of equally good languages the
     first by name wins.  Null texts and texts without a letter are `und`, score 0.
+    Repeated rows get the same result.
     """
 
     @F.arrow_udf("struct<lang: string, score: double>")
