@@ -176,5 +176,5 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     entry = StructType.fromDDL(ENTRY).add(docs.select(row).schema["row"])
     # The text without white space is made again after the shuffle, so each text moves once.
     firsts = text_entries(docs, "doc_id", "text", row).mapInArrow(distinct_texts, entry).select("sha256", "row")
-    dealt = firsts.repartition("sha256").sortWithinPartitions("sha256").select("row.*", "row")
-    return text_entries(dealt, "doc_id", "text", F.col("row")).mapInArrow(distinct_texts, entry).select("row.*")
+    dealt = firsts.repartition("sha256").sortWithinPartitions("sha256").select("row")
+    return text_entries(dealt, "row.doc_id", "row.text", F.col("row")).mapInArrow(distinct_texts, entry).select("row.*")

@@ -98,7 +98,7 @@ def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0, size: str =
     placed = keyed.withColumn("_before", F.coalesce(F.sum(size).over(in_range), F.lit(0))).join(ranges, group)
     words = F.col(size)
     budget = F.floor("target")
-    epochs = F.coalesce(F.floor(budget / F.col("source_size")), F.lit(0))
+    epochs = F.coalesce(F.floor(F.try_divide(budget, F.col("source_size"))), F.lit(0))
     rest = budget - epochs * F.col("source_size") - F.col("_offset") - F.col("_before")
     return placed.withColumns({
         "taken": (epochs * words + F.greatest(F.lit(0), F.least(words, rest))).cast("long"),
