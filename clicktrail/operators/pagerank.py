@@ -36,11 +36,13 @@ def _multiply(m: DataFrame, x: DataFrame) -> DataFrame:
 
 
 def page_rank_from_transitions(actions: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
-    """Stationary score of each page with any row; positive, summing to 1."""
+    """Stationary score of each page with any row; positive, summing to 1.  No rows give no scores."""
     checkpoint_root(actions.sparkSession)
     pairs = page_pair_counts(actions).checkpoint()
     nodes = pairs.select(F.col("from_page").alias("page_id")).distinct().checkpoint()
     n = nodes.count()
+    if not n:
+        return nodes.select("page_id", F.lit(0.0).alias("score"))
     per_source = Window.partitionBy("from_page")
     m = (
         pairs.where(F.col("to_page").isNotNull())

@@ -10,13 +10,13 @@ one step only.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import exact_dedup, mixing, near_dedup, pieces, queries, toxicity
 from clicktrail.llm.columns import word_count
+from clicktrail.runtime import work_folder
 from clicktrail.sources.tables import read_table
 
 # Sources weigh their size to this power: small ones are repeated, large ones are not.
@@ -43,18 +43,21 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    keyed = docs.withColumn("key", document_key())
+    keyed = docs.select(F.struct("*").alias("document"), document_key().alias("key"), "text")
     groups = near_dedup.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
     later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("key"))
-    return keyed.join(later, "key", "left_anti").select(docs.columns)
+    return keyed.join(later, "key", "left_anti").select("document.*")
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document once, and those of small sources up to three times; `copy` numbers the times."""
-    sized = docs.withColumns({"size": word_count(F.col("text")), "key": document_key()})
+    """Every document once, and those of small sources up to three times; `copy` numbers the times.
+    An earlier column of this name is replaced."""
+    sized = docs.select(
+        F.struct(docs.drop("copy").columns).alias("document"), "source", word_count(F.col("text")).alias("size"),
+        document_key().alias("key"))
     sizes = mixing.source_sizes(sized).withColumn("weight", F.pow(F.greatest("source_size", F.lit(1)), F.lit(SOURCE_BALANCE)))
     mix = mixing.mix_sources(sized, mixing.source_targets(sizes, whole_epoch=True), doc_id="key")
-    return mixing.mixed_documents(mix).select(*docs.columns, "copy")
+    return mixing.mixed_documents(mix).select("document.*", "copy")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -74,7 +77,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies all stages to `documents` and returns the result of the last."""
-    folder = os.path.join(spark.sparkContext.getCheckpointDir(), f"corpus-{uuid.uuid4().hex}")
+    folder = work_folder(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = os.path.join(folder, str(number))
