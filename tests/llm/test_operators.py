@@ -13,7 +13,7 @@ import pytest
 
 import corpus_pipeline
 from clicktrail.llm import (
-    anchor_dedup, exact_dedup, fingerprints, language, licenses, mixing, near_dedup, pieces, suffix_dedup, toxicity,
+    anchor_dedup, exact_dedup, fingerprints, language, licenses, mixing, near_dedup, pieces, repeats, suffix_dedup, toxicity,
 )
 from clicktrail.llm.columns import word_count
 
@@ -198,7 +198,7 @@ def test_licenses_that_differ_in_a_word(spark):
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
         "This work is licensed under a Creative Commons Attribution 4.0 International License": ["cc-by"],
         "CC BY-NC-SA 4.0, and parts under CC-BY": ["cc-by", "cc-by-nc-sa"],
-        "under the GNU Lesser General Public License": ["lgpl"],
+        "under the GNU Lesser General Public License": ["gpl", "lgpl"],
         "Released under the permit license": [],
     } | {f"Some words before. {text}. And after.": [label] for label, text in licenses.LICENSE_TEMPLATES}
     docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
@@ -217,6 +217,29 @@ def test_fingerprints(docs, texts):
     assert got[60].fingerprint == got[10].fingerprint
 
 
+def test_texts_without_lexicon_terms_differ(spark):
+    rows = [(i, "common words in most texts here") for i in range(20)]
+    rows += [(30, "rare alpha"), (31, "rare beta gamma"), (32, "rare alpha"), (33, ""), (34, None), (35, "...")]
+    got = by_id(fingerprints.edit_resistance(spark.createDataFrame(rows, "doc_id long, text string"), min_share=0.5, max_share=0.6))
+    prints = {i: r.fingerprint for i, r in got.items()}
+    assert prints[30] == prints[32] != prints[31] and prints[0] not in (prints[30], prints[33])
+    assert prints[33] == prints[34] == prints[35] and got[31].near_next == 0
+
+
+def test_languages_below_a_shared_header(spark):
+    rng = random.Random(6)
+    tongues = {"aa": ["ka", "lo", "mi"], "bb": ["schu", "gen", "tz"]}
+    header = "zzyx quorum vobis legalia nota " * 14  # longer than the stretch that is learnt of a text
+
+    def text(lang):
+        return " ".join("".join(rng.choices(tongues[lang], k=3)) for _ in range(300))
+
+    known = spark.createDataFrame([(i, header + text(lang), lang) for i in range(20) for lang in tongues], "doc_id long, text string, lang string")
+    identify = language.identify_language(language.language_samples(known))
+    new = spark.createDataFrame([(lang, text(lang)[:300]) for lang in tongues for _ in range(10)], "lang string, text string")
+    assert new.where(identify(new["text"])["lang"] != new["lang"]).count() == 0
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(2)
     tongues = {"aa": ["ka", "lo", "mi"], "bb": ["schu", "gen", "tz"], "cc": ["éa", "oux", "çi"]}
@@ -285,3 +308,21 @@ def test_empty_tables(no_docs):
                      fingerprints.edit_resistance):
         assert operator(no_docs).count() == 0
     assert language.language_samples(no_docs) == ()
+
+
+def test_ranges_of_least_hashes_are_even():
+    """Cores are the least of many hashes; no range may get much more than its share of them."""
+    rng = np.random.default_rng(1)
+    cores = rng.integers(0, 2**64, (40_000, 51), dtype=np.uint64).min(axis=1)
+    for n_ranges in (16, 102):
+        shares = np.bincount(repeats.range_of(cores, n_ranges), minlength=n_ranges) / len(cores)
+        assert len(shares) == n_ranges and shares.max() < 2 / n_ranges
+
+
+def test_decoding_in_lots(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "BATCH_PIECES", 50)
+    model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["", "one", " two  words ", "ünï 日本 ▁", "x" * 900, "end"] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    restored = docs.select("doc_id", pieces.decode(model)(pieces.encode(model)("text", "doc_id")).alias("text"))
+    assert [r.text for r in restored.orderBy("doc_id").collect()] == texts
