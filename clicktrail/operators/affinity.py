@@ -1,12 +1,13 @@
-"""Categories that are ordered together."""
+"""Categories that are ordered together, and products that the same users click."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.fields import id_list
+from clicktrail.functions.fields import NO_CLICK, id_list
 from clicktrail.operators.actions import ORDER, action_kind
+from clicktrail.operators.ranking import top_n_per_group
 
 # Baskets are paired in blocks of so many categories.
 BLOCK = 128
@@ -19,7 +20,7 @@ def blocks(items: Column) -> Column:
 
 
 def basket_pairs(baskets: DataFrame) -> DataFrame:
-    """Every pair of different categories of each basket (an array `items`, sorted, without repeats).
+    """Every pair of different items of each basket (an array `items`, sorted, without repeats), the smaller as `a`.
 
     A basket is cut into blocks, and one row pairs two blocks.  Nearly all baskets
     are a single block and stay where they are; the block pairs of long ones are
@@ -30,8 +31,8 @@ def basket_pairs(baskets: DataFrame) -> DataFrame:
     numbered = cut.where(F.size("blocks") > 1).select("blocks", F.posexplode("blocks").alias("i", "left"))
     across = numbered.select("left", F.explode(F.slice("blocks", F.col("i") + 1, F.size("blocks"))).alias("right"))
     tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first = within.unionAll(across.repartition(tasks)).select(F.explode("left").alias("category_a"), "right")
-    return first.select("category_a", F.explode(F.filter("right", lambda b: b > F.col("category_a"))).alias("category_b"))
+    first = within.unionAll(across.repartition(tasks)).select(F.explode("left").alias("a"), "right")
+    return first.select("a", F.explode(F.filter("right", lambda b: b > F.col("a"))).alias("b"))
 
 
 def category_pair_affinity(actions: DataFrame) -> DataFrame:
@@ -46,14 +47,12 @@ def category_pair_affinity(actions: DataFrame) -> DataFrame:
     baskets = orders.select(F.array_sort(F.array_distinct(id_list("order_category_ids"))).alias("items")).where(F.size("items") > 0)
     total = baskets.agg(F.count("*").alias("total"))
     single = baskets.select(F.explode("items").alias("category")).groupBy("category").agg(F.count("*").alias("n"))
-    pairs = basket_pairs(baskets).groupBy("category_a", "category_b").agg(F.count("*").alias("baskets"))
-    counted = pairs.join(
-        single.select(F.col("category").alias("category_a"), F.col("n").alias("a")), "category_a").join(
-        single.select(F.col("category").alias("category_b"), F.col("n").alias("b")), "category_b")
+    pairs = basket_pairs(baskets).groupBy("a", "b").agg(F.count("*").alias("baskets"))
+    counted = pairs.join(single.toDF("a", "with_a"), "a").join(single.toDF("b", "with_b"), "b")
     # `total` is one row.
     return counted.crossJoin(F.broadcast(total)).select(
-        "category_a", "category_b", "baskets", (F.col("baskets") / F.col("total")).alias("support"),
-        (F.col("baskets").cast("double") * F.col("total") / (F.col("a").cast("double") * F.col("b"))).alias("lift"))
+        F.col("a").alias("category_a"), F.col("b").alias("category_b"), "baskets", (F.col("baskets") / F.col("total")).alias("support"),
+        (F.col("baskets").cast("double") * F.col("total") / (F.col("with_a").cast("double") * F.col("with_b"))).alias("lift"))
 
 
 CATEGORY_PAIR_AFFINITY_SQL = """
@@ -69,3 +68,39 @@ FROM entries a JOIN entries b ON a.basket = b.basket AND a.category < b.category
 JOIN single sa ON sa.category = a.category JOIN single sb ON sb.category = b.category CROSS JOIN total t
 GROUP BY 1, 2
 """
+
+
+def similar_products(actions: DataFrame, n: int = 10) -> DataFrame:
+    """For each clicked product, the `n` others most alike in who clicks them.
+
+    Two products are as similar as the share of their users that clicked both.  A
+    user's clicks on a product count once.  Of equally similar products the least
+    id comes first.
+    """
+    clicks = actions.where(F.col("click_product_id") != NO_CLICK)
+    baskets = clicks.groupBy("user_id").agg(F.sort_array(F.collect_set("click_product_id")).alias("items"))
+    users = baskets.select(F.explode("items").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
+    common = basket_pairs(baskets).groupBy("a", "b").agg(F.count("*").alias("common_users"))
+    counted = common.join(users.toDF("a", "of_a"), "a").join(users.toDF("b", "of_b"), "b").withColumn(
+        "similarity", F.col("common_users") / (F.col("of_a") + F.col("of_b") - F.col("common_users")))
+    both_ways = counted.select("common_users", "similarity", F.explode(F.array(
+        F.struct(F.col("a").alias("product_id"), F.col("b").alias("similar_product_id")),
+        F.struct(F.col("b").alias("product_id"), F.col("a").alias("similar_product_id")))).alias("pair"))
+    rows = both_ways.select("pair.*", "common_users", "similarity")
+    return top_n_per_group(rows, ["product_id"], [F.desc("similarity"), "similar_product_id"], n).select(
+        "product_id", "rank", "similar_product_id", "common_users", "similarity")
+
+
+SIMILAR_PRODUCTS_SQL = """
+WITH clicks AS (SELECT DISTINCT user_id, click_product_id AS p FROM visit_actions WHERE click_product_id <> -1),
+users AS (SELECT p, count(*) AS n FROM clicks GROUP BY 1),
+pairs AS (
+  SELECT a.p AS product_id, b.p AS similar_product_id, count(*) AS common_users
+  FROM clicks a JOIN clicks b ON a.user_id = b.user_id AND a.p <> b.p GROUP BY 1, 2
+), rated AS (
+  SELECT pairs.*, common_users / (x.n + y.n - common_users) AS similarity
+  FROM pairs JOIN users x ON x.p = product_id JOIN users y ON y.p = similar_product_id
+)
+SELECT product_id, row_number() OVER best AS rank, similar_product_id, common_users, similarity FROM rated
+WINDOW best AS (PARTITION BY product_id ORDER BY similarity DESC, similar_product_id) QUALIFY rank <= 10
+"""

@@ -132,11 +132,8 @@ def page_transition_matrix(actions: DataFrame) -> DataFrame:
 
 def page_exit_rates(actions: DataFrame) -> DataFrame:
     """Per page: rows on it, rows that end their session, and their ratio."""
-    pairs = page_pair_counts(actions)
-    per_page = pairs.groupBy(F.col("from_page").alias("page_id")).agg(
-        F.sum("rows").alias("views"),
-        F.coalesce(F.sum(F.when(F.col("to_page").isNull(), F.col("rows"))), F.lit(0)).alias("exits"),
-    )
+    per_page = next_actions(actions).groupBy("page_id").agg(
+        F.count("*").alias("views"), F.count_if("is_last").alias("exits"))
     return per_page.withColumn("exit_rate", F.col("exits") / F.col("views"))
 
 

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators import actions as act
 from clicktrail.operators import categories as cat
-from clicktrail.operators import affinity, cohorts, estimates, pagerank, paths, products, progress, quality, searches, traffic
+from clicktrail.operators import (
+    affinity, cohorts, customers, estimates, pagerank, paths, products, progress, quality, searches, traffic, trends, walks,
+)
 from clicktrail.operators import funnel as fun
 from clicktrail.operators import sessions as ses
-from clicktrail.plans import incremental, ingest, jobs, redelivery, sinks
+from clicktrail.plans import incremental, ingest, jobs, redelivery, sinks, visits
 from clicktrail.runtime import work_folder
 from clicktrail.sources import log_lines, tables
 
@@ -187,6 +189,11 @@ def session_funnel_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.session_funnel_progress_job(_actions(spark, data_dir), work_folder(spark, "funnel-progress"))
 
 
+def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths that sessions really walk, to choose the funnels worth measuring."""
+    return walks.frequent_page_paths(_actions(spark, data_dir))
+
+
 def category_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories lose their shoppers between click, order and payment."""
     return progress.category_purchase_funnel(_actions(spark, data_dir))
@@ -219,6 +226,21 @@ def category_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.category_pair_affinity(_actions(spark, data_dir))
 
 
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What else people looked at who clicked a product."""
+    return affinity.similar_products(_actions(spark, data_dir), TOP_N)
+
+
+def category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories rise and fall from week to week."""
+    return trends.category_trends(_actions(spark, data_dir))
+
+
+def user_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best customers, and those drifting away."""
+    return customers.user_value_scores(_actions(spark, data_dir))
+
+
 def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether users come back after their first day."""
     return cohorts.user_retention_cohorts(_actions(spark, data_dir))
@@ -284,6 +306,11 @@ def deduplicated_action_log_job(spark: SparkSession, data_dir: str) -> DataFrame
     return redelivery.deduplicated_action_log_job(_lines(spark, data_dir), work_folder(spark, "deduplicated-log")).actions
 
 
+def user_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits split by inactivity, since session ids can be shared by users or stay open for weeks."""
+    return visits.user_visits_job(_lines(spark, data_dir), work_folder(spark, "user-visits")).visits
+
+
 def category_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.category_top10_job(_lines(spark, data_dir), work_folder(spark, "category-top10"))
 

@@ -14,11 +14,11 @@ to its line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.fields import is_strict_long, strict_long
-from clicktrail.runtime import checkpoint_root
+from clicktrail.operators.ranking import totals_before
 from clicktrail.schema import ACTION_FIELDS, INTEGER_FIELDS
 
 FIELD_COUNT = len(ACTION_FIELDS)
@@ -84,24 +84,6 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def file_offsets(lines: DataFrame) -> DataFrame:
-    """Per file, the greatest line numbers of all files before it (by code point), summed up.
-
-    The files are sorted in ranges, side by side.  Each range starts from the total
-    of those before it, which takes one row per range.  The ranges are checkpointed,
-    as Spark may draw other ones when it computes them again.
-    """
-    checkpoint_root(lines.sparkSession)
-    files = lines.groupBy("file_name").agg(F.max("line_no").alias("last"))
-    ranged = files.repartitionByRange("file_name").withColumn("range", F.spark_partition_id()).checkpoint()
-    before = (Window.unboundedPreceding, -1)
-    ranges = ranged.groupBy("range").agg(F.sum("last").alias("total")).select(
-        "range", F.coalesce(F.sum("total").over(Window.orderBy("range").rowsBetween(*before)), F.lit(0)).alias("start"))
-    inside = F.sum("last").over(Window.partitionBy("range").orderBy("file_name").rowsBetween(*before))
-    return ranged.withColumn("inside", F.coalesce(inside, F.lit(0))).join(F.broadcast(ranges), "range").select(
-        "file_name", (F.col("start") + F.col("inside")).alias("offset"))
-
-
 def read_log_lines(lines: DataFrame, few_files: int = FEW_FILES) -> DataFrame:
     """Every line as `value`, untouched, with `seq`: a unique BIGINT position
     that increases with `file_name` (by code point) and then `line_no`.
@@ -110,7 +92,8 @@ def read_log_lines(lines: DataFrame, few_files: int = FEW_FILES) -> DataFrame:
     files, their offsets are sent to every task and no line moves; beyond that
     lines and offsets meet by shuffle.
     """
-    offsets = file_offsets(lines).checkpoint()
+    files = lines.groupBy("file_name").agg(F.max("line_no").alias("last"))
+    offsets = totals_before(files, "file_name", "last", "offset").select("file_name", "offset").checkpoint()
     if offsets.count() <= few_files:
         offsets = F.broadcast(offsets)
     return lines.join(offsets, "file_name").select(

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from clicktrail.operators import (
-    actions, affinity, categories, cohorts, funnel, paths, products, progress, quality, sessions, traffic,
+    actions, affinity, categories, cohorts, customers, funnel, paths, products, progress, quality, sessions, traffic, trends,
+    walks,
 )
-from clicktrail.plans import incremental, jobs, redelivery, reports
+from clicktrail.plans import incremental, jobs, redelivery, reports, visits
 from clicktrail.sources import log_lines
 
 from .compare import assert_same_rows
@@ -64,6 +65,11 @@ CASES = {
     "category_pair_affinity": affinity.CATEGORY_PAIR_AFFINITY_SQL,
     "user_retention_cohorts": cohorts.USER_RETENTION_COHORTS_SQL,
     "parse_actions": log_lines.PARSE_ACTIONS_SQL,
+    "frequent_page_paths": walks.FREQUENT_PAGE_PATHS_SQL,
+    "similar_products": affinity.SIMILAR_PRODUCTS_SQL,
+    "category_trends": trends.CATEGORY_TRENDS_SQL,
+    "user_value_scores": customers.USER_VALUE_SCORES_SQL,
+    "user_visits_job": visits.USER_VISITS_SQL,
     "page_entry_rates": traffic.PAGE_ENTRY_RATES_SQL,
     "hourly_page_views": traffic.HOURLY_PAGE_VIEWS_SQL,
 }
