@@ -35,7 +35,9 @@ from pyspark.sql import functions as F
 from clicktrail.llm.text_hashes import MULTIPLIER, mix, prefix_sums, span_hashes
 
 SPACE = "▁"
-BATCH_CHARS = 4 << 20
+# Characters that are encoded, and pieces that are decoded, at a time.
+BATCH_CHARS = 1 << 20
+BATCH_PIECES = 1 << 19
 # Upper word lengths, in characters, of the groups that are merged side by side.
 GROUP_LENGTHS = (2, 4, 6, 8, 10, 12, 14, 16, 20, 24, 32, 48)
 KNOWN_WORDS = 400_000
@@ -342,15 +344,18 @@ def decode(model: PieceModel):
         for i in model.special:
             byte = i - model.first_byte
             spelled[i] = bytes([byte]) if 0 <= byte < 256 else b""
-        flat = lists.flatten().to_numpy(zero_copy_only=False)
         sizes = np.array([len(s) for s in spelled])
-        counts = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
-        ends = np.concatenate([[0], np.cumsum(sizes[flat])])[np.cumsum(counts)].tolist()
-        data = b"".join(map(spelled.__getitem__, flat.tolist()))
-        texts, start = [], 0
-        for end in ends:
-            texts.append(data[start + 1:end].decode())  # without the space put before every text
-            start = end
-        return pa.array(texts, pa.string())
+        flat = lists.flatten().to_numpy(zero_copy_only=False)
+        bounds = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64))
+        parts, first = [pa.array([], pa.string())], 0
+        while first < len(lists):
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + BATCH_PIECES, side="right")) - 1)
+            some = flat[bounds[first]:bounds[last]]
+            data = b"".join(map(spelled.__getitem__, some.tolist()))
+            cuts = np.append(0, np.cumsum(sizes[some]))[bounds[first:last + 1] - bounds[first]].tolist()
+            # Without the space put before every text.
+            parts.append(pa.array([data[a + 1:b].decode() for a, b in zip(cuts, cuts[1:])], pa.string()))
+            first = last
+        return pa.concat_arrays(parts)
 
     return text_of
