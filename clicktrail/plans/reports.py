@@ -9,6 +9,8 @@ operators.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,12 @@ from clicktrail.operators import (
 )
 from clicktrail.operators import funnel as fun
 from clicktrail.operators import sessions as ses
-from clicktrail.plans import incremental, ingest, jobs, redelivery, sinks, visits
+from clicktrail.plans import action_table, incremental, ingest, jobs, redelivery, sinks, visits
 from clicktrail.runtime import work_folder
 from clicktrail.sources import log_lines, tables
 
+LOG = logging.getLogger(__name__)
+
 TOP_N = 10
 SINGLE_CATEGORY = 1
 ODD_INPUTS_LIST = "odd_inputs"
@@ -170,8 +174,20 @@ def page_conversion_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return fun.page_conversion_per_day(_actions(spark, data_dir))
 
 
+def _usable_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel table.  Definitions that can't be used are written to a folder of
+    their own, with their ids and bad entries, and a warning names it."""
+    funnels = tables.page_funnels(spark, data_dir)
+    path = work_folder(spark, "invalid-funnels")
+    sinks.write_result(fun.invalid_funnels(funnels), path)
+    invalid = spark.read.parquet(path).count()
+    if invalid:
+        LOG.warning("%d funnels can't be used; see %s", invalid, path)
+    return funnels
+
+
 def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fun.funnel_steps(tables.page_funnels(spark, data_dir))
+    return fun.funnel_steps(_usable_funnels(spark, data_dir))
 
 
 def invalid_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,8 +196,7 @@ def invalid_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_conversion_per_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    funnels = tables.page_funnels(spark, data_dir)
-    return fun.page_conversion_per_funnel(_actions(spark, data_dir), funnels)
+    return fun.page_conversion_per_funnel(_actions(spark, data_dir), _usable_funnels(spark, data_dir))
 
 
 def session_funnel_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,6 +326,11 @@ def user_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.user_visits_job(_lines(spark, data_dir), work_folder(spark, "user-visits")).visits
 
 
+def compact_action_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What daily loads leave in a table by action day, and what its compaction saves."""
+    return action_table.compact_action_table_job(_lines(spark, data_dir), work_folder(spark, "action-table"))
+
+
 def category_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.category_top10_job(_lines(spark, data_dir), work_folder(spark, "category-top10"))
 

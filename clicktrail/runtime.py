@@ -37,6 +37,12 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder from shared storage.  Callers pass only folders that they made themselves."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def local_session(app_name: str = "clicktrail", cores: str = "*") -> SparkSession:
     """A session for running the jobs on one machine, as in tests and timings."""
     return (

@@ -60,3 +60,11 @@ def test_page_conversion_scans_and_shuffles_the_rows_once(no_aqe):
     text = plan(reports.page_conversion(no_aqe, data_dir("sf0.001")))
     assert text.count("FileScan parquet") == 1
     assert "ReusedExchange" in text
+
+
+def test_unusable_funnels_are_reported(spark, caplog):
+    reports.funnel_steps(spark, data_dir("sf0.001"))
+    (message,) = [r.getMessage() for r in caplog.records if "funnels can't be used" in r.getMessage()]
+    reported = spark.read.parquet(message.split("see ")[1])
+    invalid = reports.invalid_funnels(spark, data_dir("sf0.001"))
+    assert sorted(map(str, reported.collect())) == sorted(map(str, invalid.collect())) != []
