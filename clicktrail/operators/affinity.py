@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from clicktrail.functions.fields import NO_CLICK, id_list
 from clicktrail.operators.actions import ORDER, action_kind
 from clicktrail.operators.ranking import top_n_per_group
+from clicktrail.runtime import checkpoint_root
 
 # Baskets are paired in blocks of so many categories.
 BLOCK = 128
+# Products that an ordinary user clicks at most.
+FEW_PRODUCTS = 500
 
 
 def blocks(items: Column) -> Column:
@@ -70,25 +73,56 @@ GROUP BY 1, 2
 """
 
 
-def similar_products(actions: DataFrame, n: int = 10) -> DataFrame:
+def similar_products(actions: DataFrame, n: int = 10, few: int = FEW_PRODUCTS) -> DataFrame:
     """For each clicked product, the `n` others most alike in who clicks them.
 
     Two products are as similar as the share of their users that clicked both.  A
     user's clicks on a product count once.  Of equally similar products the least
     id comes first.
+
+    Users with up to `few` products are paired up.  A crawler that clicks everything
+    would give a pair for any two products, so the users with more are kept as a set
+    at each product, its crowd.  Products with the same crowd and number of users are
+    of one kind.  Apart from what ordinary users add, which is known by then, all
+    products of a kind are equally similar to any other, so `n` + 1 of each kind are
+    enough to find the best.
     """
     clicks = actions.where(F.col("click_product_id") != NO_CLICK)
-    baskets = clicks.groupBy("user_id").agg(F.sort_array(F.collect_set("click_product_id")).alias("items"))
-    users = baskets.select(F.explode("items").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
-    common = basket_pairs(baskets).groupBy("a", "b").agg(F.count("*").alias("common_users"))
-    counted = common.join(users.toDF("a", "of_a"), "a").join(users.toDF("b", "of_b"), "b").withColumn(
-        "similarity", F.col("common_users") / (F.col("of_a") + F.col("of_b") - F.col("common_users")))
-    both_ways = counted.select("common_users", "similarity", F.explode(F.array(
-        F.struct(F.col("a").alias("product_id"), F.col("b").alias("similar_product_id")),
-        F.struct(F.col("b").alias("product_id"), F.col("a").alias("similar_product_id")))).alias("pair"))
-    rows = both_ways.select("pair.*", "common_users", "similarity")
-    return top_n_per_group(rows, ["product_id"], [F.desc("similarity"), "similar_product_id"], n).select(
-        "product_id", "rank", "similar_product_id", "common_users", "similarity")
+    checkpoint_root(actions.sparkSession)
+    baskets = clicks.groupBy("user_id").agg(F.sort_array(F.collect_set("click_product_id")).alias("items")).checkpoint()
+    busy = F.when(F.size("items") > few, F.struct("user_id"))
+    products = baskets.select(busy.alias("busy"), F.explode("items").alias("product")).groupBy("product").agg(
+        F.count("*").alias("users"), F.sort_array(F.collect_set("busy")).alias("crowd")).checkpoint()
+
+    def side(name: str) -> DataFrame:
+        return products.toDF(name, f"users_{name}", f"crowd_{name}")
+
+    def similarity(common: str) -> Column:
+        return F.col(common) / (F.col("users_a") + F.col("users_b") - F.col(common))
+
+    in_crowds = F.size(F.array_intersect("crowd_a", "crowd_b"))
+    met = basket_pairs(baskets.where(F.size("items") <= few)).groupBy("a", "b").agg(F.count("*").alias("met"))
+    paired = met.join(side("a"), "a").join(side("b"), "b").withColumn("common_users", F.col("met") + in_crowds).withColumn(
+        "similarity", similarity("common_users"))
+    both_ways = paired.select("common_users", "similarity", F.explode(F.array(
+        F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair")).select(
+        "pair.*", "common_users", "similarity")
+
+    crowded = products.where(F.size("crowd") > 0)
+    kinds = crowded.select("users", "crowd").distinct().toDF("users_a", "crowd_a")
+    samples = top_n_per_group(crowded, ["users", "crowd"], ["product"], n + 1).select("product", "users", "crowd").toDF(
+        "b", "users_b", "crowd_b")
+    meeting = kinds.withColumn("member", F.explode("crowd_a")).join(
+        samples.withColumn("member", F.explode("crowd_b")), "member").drop("member").distinct()
+    alike = meeting.withColumn("common_users", in_crowds.cast("bigint")).withColumn("similarity", similarity("common_users"))
+    best = top_n_per_group(alike, ["users_a", "crowd_a"], [F.desc("similarity"), "b"], n + 1)
+    by_kind = side("a").join(best, ["users_a", "crowd_a"]).where("a <> b").select("a", "b", "common_users", "similarity")
+
+    # A pair found both ways has its full count from the users paired up.
+    rows = both_ways.unionAll(by_kind).groupBy("a", "b").agg(
+        F.max("common_users").alias("common_users"), F.max("similarity").alias("similarity"))
+    return top_n_per_group(rows, ["a"], [F.desc("similarity"), "b"], n).select(
+        F.col("a").alias("product_id"), "rank", F.col("b").alias("similar_product_id"), "common_users", "similarity")
 
 
 SIMILAR_PRODUCTS_SQL = """

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.operators.affinity import BLOCK, category_pair_affinity
+from clicktrail.operators.affinity import BLOCK, category_pair_affinity, similar_products
 from clicktrail.operators.cohorts import user_retention_cohorts
 from clicktrail.operators.progress import category_purchase_funnel, session_depths, sessions_reaching
 from clicktrail.operators.searches import keyword_key, search_click_through
@@ -126,6 +126,23 @@ def test_pairs_of_a_very_long_order(spark):
     assert [got["1000", "1001"][k] for k in ("baskets", "support", "lift")] == [2, 2 / 3, 2 * 3 / (3 * 2)]
 
 
+@pytest.mark.parametrize("few", [0, 2, 6, 100])
+def test_similar_products_with_busy_users(spark, few):
+    """The same result wherever busy users begin."""
+    rng = random.Random(7)
+    clicked = {(user, product) for user in range(25) for product in rng.sample(range(30), rng.choice([1, 2, 3, 5, 28]))}
+    users = defaultdict(set)
+    for user, product in clicked:
+        users[product].add(user)
+    want = set()
+    for a in users:
+        common = {b: len(users[a] & users[b]) for b in users if b != a and users[a] & users[b]}
+        order = sorted(common, key=lambda b: (-common[b] / len(users[a] | users[b]), b))
+        want |= {(a, rank, b, common[b]) for rank, b in enumerate(order[:3], 1)}
+    actions = actions_from_lines(spark, [action_line(user=u, click=1, product=p) for u, p in sorted(clicked)])
+    assert {tuple(r)[:4] for r in similar_products(actions, 3, few).collect()} == want
+
+
 def test_retention_leaves_out_what_is_no_date(spark):
     actions = actions_from_lines(spark, [
         action_line(user=u, time=t) for u, t in [
