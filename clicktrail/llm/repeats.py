@@ -54,6 +54,23 @@ class Sites:
     TYPES = {"core": np.uint64, "stretch": np.uint64, "doc": np.int64, "start": np.int32,
              "count": np.int32, "repeated": np.bool_}
 
+    # What of a core travels.  Two cores that agree there have different stretches, so
+    # their windows are compared one by one, and the result stays the same.
+    SENT_CORE_BYTES = 6
+
+    @staticmethod
+    def to_bytes(name: str, values: np.ndarray) -> bytes:
+        if name == "core":
+            return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :Sites.SENT_CORE_BYTES].tobytes()
+        return values.tobytes()
+
+    @staticmethod
+    def from_bytes(name: str, data: bytes) -> np.ndarray:
+        if name == "core":
+            sent = np.frombuffer(data, np.uint8).reshape(-1, Sites.SENT_CORE_BYTES)
+            return np.pad(sent, ((0, 0), (0, 8 - Sites.SENT_CORE_BYTES))).view("<u8").ravel()
+        return np.frombuffer(data, Sites.TYPES[name])
+
     def __getitem__(self, rows) -> Sites:
         return Sites(*(getattr(self, f.name)[rows] for f in fields(self)))
 
@@ -109,7 +126,7 @@ def packed(sites: Sites, ranges: np.ndarray, settled: bool) -> Iterator[dict]:
     cuts = np.flatnonzero(np.append(True, ranges[1:] != ranges[:-1])) if len(ranges) else []
     for begin, end in zip(cuts, [*cuts[1:], len(ranges)]):
         yield {"range": int(ranges[begin]), "settled": settled} | {
-            name: b"" if settled and name in ("core", "stretch") else getattr(sites, name)[begin:end].tobytes()
+            name: b"" if settled and name in ("core", "stretch") else Sites.to_bytes(name, getattr(sites, name)[begin:end])
             for name in Sites.TYPES}
 
 
@@ -143,7 +160,7 @@ def compare_range(table: pa.Table, keep_first: bool) -> pa.Table:
     columns = {name: table[name].to_pylist() for name in Sites.TYPES}
 
     def read(name: str, which: bool) -> np.ndarray:
-        return np.frombuffer(b"".join(v for v, s in zip(columns[name], settled) if s == which), Sites.TYPES[name])
+        return Sites.from_bytes(name, b"".join(v for v, s in zip(columns[name], settled) if s == which))
 
     sites, covered, open_, _ = compare(Sites(*(read(name, False) for name in Sites.TYPES)), keep_first)
     out = {name: np.concatenate([getattr(sites, name)[covered], getattr(sites, name)[open_], read(name, True)])
