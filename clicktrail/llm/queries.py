@@ -74,7 +74,9 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_dir: str | None
     """Every document as piece ids with merge-dropout, and whether they decode to its text."""
     model = pieces.load_model(os.path.join(model_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     docs = documents(spark, data_dir, "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = docs.withColumn("pieces", pieces.encode(model)("text", "doc_id"))
+    # Spark would compute the pieces once for the result and once for the check.
+    encode_once = pieces.encode(model).asNondeterministic()
+    encoded = docs.withColumn("pieces", encode_once("text", "doc_id"))
     return encoded.select(
         "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
         (pieces.decode(model)("pieces") == F.col("text")).alias("restored"))
