@@ -166,9 +166,9 @@ class StreamTransitionCounts:
         self.chunk_chars = chunk_chars
         self.totals = VersionedResult(spark, os.path.join(state_dir, "totals"), TOTALS)
 
-    def start(self, actions: DataFrame, available_now: bool = True) -> StreamingQuery:
-        """Starts the query: over what has arrived, or for good with `available_now=False`."""
-        trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    def start(self, actions: DataFrame, available_now: bool = True, every: str = "10 seconds") -> StreamingQuery:
+        """Starts the query: over what has arrived, or for good with `available_now=False`, a micro-batch `every` so often."""
+        trigger = {"availableNow": True} if available_now else {"processingTime": every}
         # Neither key is ever NULL: rows without a session id share one session.
         rows = actions.select(
             F.coalesce(F.concat(F.lit("s"), "session_id"), F.lit("")).alias("session"),

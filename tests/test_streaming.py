@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,15 @@ from .logs import GOLDEN_LOG, action_line, lines_frame
 from .test_incremental import delivered
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """Every partition keeps state files of its own, which takes most of the time on small tables."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def golden(spark):
     """The golden log plus late rows that split earlier pairs, with numeric seq."""
     text = GOLDEN_LOG.splitlines() + [
@@ -109,7 +119,7 @@ def test_transitions_after_every_batch(spark, tmp_path):
     for number, part in enumerate(arrivals):
         if number in (0, 2):
             counts = StreamTransitionCounts(spark, state)
-            query = counts.start(action_stream(spark, landing), available_now=False)
+            query = counts.start(action_stream(spark, landing), available_now=False, every="0 seconds")
         actions.where(part).coalesce(1).write.mode("append").parquet(landing)
         query.processAllAvailable()
         arrived = part if arrived is None else arrived | part
