@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.operators.affinity import BLOCK, category_pair_affinity, similar_products
+from clicktrail.operators.affinity import BLOCK, category_pair_affinity, count_meetings, similar_products
 from clicktrail.operators.cohorts import user_retention_cohorts
 from clicktrail.operators.progress import category_purchase_funnel, session_depths, sessions_reaching
 from clicktrail.operators.searches import keyword_key, search_click_through
@@ -143,6 +144,17 @@ def test_similar_products_with_busy_users(spark, few):
     assert {tuple(r)[:4] for r in similar_products(actions, 3, few).collect()} == want
 
 
+def test_similar_products_counts_pairs_where_they_meet():
+    """Products dealt into groups are counted in a table; only partners that can be among the best go on."""
+    baskets = [[0, 1, 2, 3], [0, 1], [0, 1, 3], [2, 4]]
+    users = [sum(i in b for b in baskets) for i in range(5)]
+    batch = pa.RecordBatch.from_pydict({
+        "numbers": pa.array(baskets[:3], pa.list_(pa.int32())), "users": [[users[i] for i in b] for b in baskets[:3]],
+        "crowd": [[0] * len(b) for b in baskets[:3]]})
+    found = [tuple(r.values()) for b in count_meetings(5, 2, 0, 1)((pa.scalar(1),), iter([batch])) for r in b.to_pylist()]
+    assert found == [(1, 0, 3), (3, 0, 2)]
+
+
 def test_retention_leaves_out_what_is_no_date(spark):
     actions = actions_from_lines(spark, [
         action_line(user=u, time=t) for u, t in [
