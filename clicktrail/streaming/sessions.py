@@ -2,18 +2,16 @@
 
 A late row lands at its time inside its session and changes the pairs around
 it: the pair it splits stops counting and two new pairs start.  So the counts
-are kept as sums of signed changes.  One streaming query computes them in two
-stateful stages that never hold a whole session in one place:
-
-1. Per chunk, one session's rows within one minute, the state is the list of
-   the chunk's rows.  New rows are added, and the stage emits the change of the
-   chunk's inner pairs, the views of the new rows, and the chunk's first and
-   last row.
-2. Per session, the state is the list of its chunks, each with its first and
-   last row.  The stage emits the change of the pairs that join neighbouring
-   chunks.  A session spanning a month holds at most one entry per minute.
-   Changes of inner pairs pass through on lanes of their own, where they are
-   summed, so a session's size doesn't matter here.
+are kept as sums of signed changes, without holding a whole session in one place:
+
+1. Per chunk, one session's rows within one hour, Spark's streaming aggregation
+   keeps the list of rows in its state store.  After every micro-batch the changed
+   chunks come out, and the rows that arrived with it carry its time.  The pairs
+   with and without them give the change of the chunk's inner pairs.
+2. The pages at both ends of every chunk are a versioned table.  The chunks of the
+   sessions in the micro-batch, before and after it, give the change of the pairs
+   that join neighbouring chunks.  This table is rewritten every time; it has a
+   row for each hour of each session.
 
 After every micro-batch its changes are added to the totals of the batch
 before, and the sums become a new version of the result.  A batch that Spark
@@ -24,31 +22,24 @@ same totals.  State never times out.
 from __future__ import annotations
 
 import os
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from zlib import crc32
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from clicktrail.operators.funnel import DEFAULT_FUNNEL, step_frame, with_flow
-from clicktrail.operators.paths import MINUTE_CHARS
 from clicktrail.streaming.results import VersionedResult
 
 PAIR, VIEW = "pair", "view"
-# Lanes on which the changes within chunks travel, to be summed side by side.
-LANES = 64
+# Characters of an action time up to its hour.
+HOUR_CHARS = 13
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-CHANGE_FIELDS = "kind string, from_page long, to_page long, change long"
-ROW_FIELDS = "action_time: string, seq: long, page_id: long"
-CHUNK_CHANGES = f"lane string, {CHANGE_FIELDS}, chunk string, first struct<{ROW_FIELDS}>, last struct<{ROW_FIELDS}>"
-
 TOTALS = T.StructType(
     [
         T.StructField("kind", T.StringType()),
@@ -57,89 +48,34 @@ TOTALS = T.StructType(
         T.StructField("total", T.LongType()),
     ]
 )
-
-# What the stages emit.
-ActionPlace = Row("action_time", "seq", "page_id")
-ChunkChange = Row("lane", "kind", "from_page", "to_page", "change", "chunk", "first", "last")
-Change = Row("kind", "from_page", "to_page", "change")
-
-ActionRow = tuple[str | None, int | None, int | None]
-
-
-def place(row: ActionRow) -> tuple:
-    """Orders rows by time, then log position, absent values first as in a Spark sort."""
-    return tuple((value is not None, value) for value in row)
-
-
-def pair_changes(before: Iterable[tuple], after: Iterable[tuple]) -> Iterator[tuple[int | None, int | None, int]]:
-    change = Counter(after)
-    change.subtract(Counter(before))
-    return ((a, b, n) for (a, b), n in change.items() if n)
-
-
-def adjacent(pages: list) -> Iterator[tuple]:
-    return zip(pages, pages[1:])
-
-
-class ChunkChanges(StatefulProcessor):
-    """First stage: adds new rows to a chunk and emits what changed."""
-
-    def init(self, handle) -> None:
-        self.rows = handle.getListState("rows", ROW_FIELDS.replace(":", ""))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        session, chunk = key
-        new = [(r.action_time, r.seq, r.page_id) for r in rows]
-        old = sorted(map(tuple, self.rows.get()), key=place)
-        merged = sorted(old + new, key=place)
-        self.rows.appendList(new)
-        lane = f"lane {crc32(f'{session} {chunk}'.encode()) % LANES}"
-        inner = pair_changes(adjacent([r[2] for r in old]), adjacent([r[2] for r in merged]))
-        for from_page, to_page, n in inner:
-            yield ChunkChange(lane, PAIR, from_page, to_page, n, None, None, None)
-        for page, n in Counter(r[2] for r in new).items():
-            yield ChunkChange(lane, VIEW, page, None, n, None, None, None)
-        if not old or merged[0] != old[0] or merged[-1] != old[-1]:
-            yield ChunkChange(f"session {session}", None, None, None, None, chunk,
-                              ActionPlace(*merged[0]), ActionPlace(*merged[-1]))
-
-    def close(self) -> None:
-        pass
+CHUNK_ENDS = T.StructType(
+    [
+        T.StructField("session", T.StringType()),
+        T.StructField("chunk", T.StringType()),
+        T.StructField("first_page", T.LongType()),
+        T.StructField("last_page", T.LongType()),
+    ]
+)
 
 
-class SessionChanges(StatefulProcessor):
-    """Second stage: keeps a session's chunks in order and emits the changed pairs
-    between them; sums what travels on the other lanes."""
+def change(kind: str, from_page: Column, to_page: Column, by: int) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), from_page.alias("from_page"), to_page.cast("long").alias("to_page"),
+                    F.lit(by).cast("long").alias("change"))
 
-    def init(self, handle) -> None:
-        self.chunks = handle.getValueState("chunks", f"chunks array<struct<chunk: string, first: struct<{ROW_FIELDS}>, last: struct<{ROW_FIELDS}>>>")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        if key[0].startswith("lane "):
-            sums: Counter = Counter()
-            for r in rows:
-                sums[r.kind, r.from_page, r.to_page] += r.change
-            for (kind, from_page, to_page), n in sums.items():
-                if n:
-                    yield Change(kind, from_page, to_page, n)
-            return
-        held = self.chunks.get()[0] if self.chunks.exists() else []
-        chunks = {c[0]: (tuple(c[1]), tuple(c[2])) for c in held}
-        before = self.between(chunks)
-        for r in rows:
-            chunks[r.chunk] = tuple(r.first.values()), tuple(r.last.values())
-        for from_page, to_page, n in pair_changes(before, self.between(chunks)):
-            yield Change(PAIR, from_page, to_page, n)
-        self.chunks.update(([(chunk, *ends) for chunk, ends in chunks.items()],))
+def inner_pairs(rows: Column, by: int) -> Column:
+    """A change for every two neighbours in the sorted array `rows`."""
+    others = F.greatest(F.size(rows) - 1, F.lit(0))
+    return F.zip_with(F.slice(rows, F.lit(1), others), F.slice(rows, F.lit(2), others),
+                      lambda a, b: change(PAIR, a.page_id, b.page_id, by))
 
-    @staticmethod
-    def between(chunks: dict[str, tuple[ActionRow, ActionRow]]) -> list[tuple]:
-        """The pages on both sides of every border between chunks."""
-        ends = [chunks[c] for c in sorted(chunks)]
-        return [(left[1][2], right[0][2]) for left, right in adjacent(ends)]
 
-    def close(self) -> None:
-        pass
+def pairs_between(ends: DataFrame, by: int) -> DataFrame:
+    """A change for every border between two chunks of a session."""
+    in_order = Window.partitionBy("session").orderBy("chunk")
+    following = F.lead(F.struct("first_page")).over(in_order)
+    return ends.select("last_page", following.alias("next")).where(F.col("next").isNotNull()).select(
+        change(PAIR, F.col("last_page"), F.col("next.first_page"), by).alias("change")).select("change.*")
 
 
 @contextmanager
@@ -160,27 +96,29 @@ class StreamTransitionCounts:
     query started again with the same folder resumes where it stopped.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, chunk_chars: int = MINUTE_CHARS):
+    def __init__(self, spark: SparkSession, state_dir: str, chunk_chars: int = HOUR_CHARS):
         self.spark = spark
         self.checkpoint = os.path.join(state_dir, "checkpoint")
         self.chunk_chars = chunk_chars
         self.totals = VersionedResult(spark, os.path.join(state_dir, "totals"), TOTALS)
+        self.ends = VersionedResult(spark, os.path.join(state_dir, "ends"), CHUNK_ENDS, slots=2)
 
     def start(self, actions: DataFrame, available_now: bool = True, every: str = "10 seconds") -> StreamingQuery:
         """Starts the query: over what has arrived, or for good with `available_now=False`, a micro-batch `every` so often."""
         trigger = {"availableNow": True} if available_now else {"processingTime": every}
         # Neither key is ever NULL: rows without a session id share one session.
-        rows = actions.select(
-            F.coalesce(F.concat(F.lit("s"), "session_id"), F.lit("")).alias("session"),
-            F.coalesce(F.substring("action_time", 1, self.chunk_chars), F.lit("")).alias("chunk"),
-            "action_time", "seq", "page_id")
-        in_chunks = rows.groupBy("session", "chunk").transformWithState(ChunkChanges(), CHUNK_CHANGES, "append", "none")
-        changes = in_chunks.groupBy("lane").transformWithState(SessionChanges(), CHANGE_FIELDS, "append", "none")
+        session = F.coalesce(F.concat(F.lit("s"), "session_id"), F.lit(""))
+        chunk = F.coalesce(F.substring("action_time", 1, self.chunk_chars), F.lit(""))
+        # Within a streaming query this is the time of the micro-batch, also when it is run again.
+        now = F.current_timestamp()
+        rows = actions.select(session.alias("session"), chunk.alias("chunk"), "action_time", "seq", "page_id", now.alias("arrived"))
+        chunks = rows.groupBy("session", "chunk").agg(
+            F.collect_list(F.struct("action_time", "seq", "page_id", "arrived")).alias("rows"))
         with state_store(self.spark, ROCKS_DB):
             return (
-                changes.writeStream.outputMode("append")
+                chunks.withColumn("now", now).writeStream.outputMode("update")
                 .option("checkpointLocation", self.checkpoint)
-                .foreachBatch(self.add_changes)
+                .foreachBatch(self.add_chunks)
                 .trigger(**trigger)
                 .start()
             )
@@ -189,6 +127,25 @@ class StreamTransitionCounts:
         """Counts what has arrived, then stops."""
         self.start(actions).awaitTermination()
 
+    def add_chunks(self, chunks: DataFrame, version: int) -> None:
+        """Adds what this micro-batch changed within its chunks and between them."""
+        rows = chunks.select("session", "chunk", "now", F.sort_array("rows").alias("rows"))
+        old = F.filter("rows", lambda r: r.arrived != F.col("now"))
+        new = F.filter("rows", lambda r: r.arrived == F.col("now"))
+        views = F.transform(new, lambda r: change(VIEW, r.page_id, F.lit(None), 1))
+        changed = rows.select(
+            "session", "chunk", F.element_at("rows", 1).page_id.alias("first_page"), F.element_at("rows", -1).page_id.alias("last_page"),
+            F.concat(inner_pairs(F.col("rows"), 1), inner_pairs(old, -1), views).alias("changes")).persist()
+        try:
+            fresh = changed.select(*CHUNK_ENDS.fieldNames())
+            before = self.ends.read(before=version)
+            self.ends.write(before.join(fresh, ["session", "chunk"], "left_anti").unionByName(fresh), version)
+            between = [pairs_between(ends.join(fresh, "session", "left_semi"), by) for ends, by in ((before, -1), (self.ends.read(before=version + 1), 1))]
+            inside = changed.select(F.explode("changes").alias("change")).select("change.*")
+            self.add_changes(inside.unionAll(between[0]).unionAll(between[1]), version)
+        finally:
+            changed.unpersist()
+
     def add_changes(self, changes: DataFrame, version: int) -> None:
         """The totals of the version before plus this micro-batch's changes."""
         before = self.totals.read(before=version)
