@@ -111,10 +111,10 @@ class TopSessionsPerCategory:
         self.best = VersionedResult(spark, os.path.join(state_dir, "sessions", "result"), SESSION_COUNTS)
 
         def merge(updated: DataFrame, version: int) -> None:
-            previous = self.best.read(before=version)
-            fresh = updated.select("category_id", "session_id", "click_count")
-            kept = previous.join(fresh.select("category_id", "session_id"), ["category_id", "session_id"], "left_anti")
-            self.best.write(rank_sessions(kept.unionByName(fresh), n).drop("rank"), version)
+            # Counts only grow, so the greater of two counts of a session is the newer one.
+            both = self.best.read(before=version).unionByName(updated.select("category_id", "session_id", "click_count"))
+            latest = both.groupBy("category_id", "session_id").agg(F.max("click_count").alias("click_count"))
+            self.best.write(rank_sessions(latest, n).drop("rank"), version)
 
         self.query = _start(
             category_session_clicks(clicks(actions)), "update",

@@ -94,6 +94,30 @@ def test_top_sessions_per_category(spark, tmp_path):
     assert same(handle.current().join(top_categories(actions, 2).select(F.col("category_id").cast("bigint")), "category_id", "left_semi"), expected)
 
 
+def test_top_sessions_count_missing_ids_once(spark, tmp_path):
+    """Clicks without a session id are one session, also when they arrive in several micro-batches."""
+    lines = [action_line(session="x", click=5, product=1)] * 4
+    rows = typed_rows(lines_frame(spark, lines)).withColumn("seq", F.col("line_no")).withColumn("session_id", F.lit(None).cast("string"))
+    landing = str(tmp_path / "landing")
+    land(rows.select(*ACTIONS.fieldNames()), landing, 2)
+    handle = TopSessionsPerCategory(action_stream(spark, landing, files_per_batch=1), str(tmp_path / "state"))
+    handle.await_done()
+    assert [(r.category_id, r.session_id, r.click_count) for r in handle.current().collect()] == [(5, None, 4)]
+
+
+def test_changed_chunks_run_again(spark, tmp_path):
+    """A micro-batch that is run again gives the same totals; old rows of a chunk count as pairs before it."""
+    counts = StreamTransitionCounts(spark, str(tmp_path))
+    fields = "session string, chunk string, rows array<struct<action_time: string, seq: long, page_id: long, arrived: int>>, now int"
+    first = [("s", "10", [("10:01", 1, 1, 0), ("10:09", 2, 2, 0)], 0), ("s", "12", [("12:00", 4, 4, 0)], 0)]
+    late = [("s", "10", [("10:01", 1, 1, 0), ("10:09", 2, 2, 0), ("10:05", 3, 3, 1)], 1), ("s", "11", [("11:00", 5, 5, 1)], 1)]
+    counts.add_chunks(spark.createDataFrame(first, fields), 0)
+    assert sorted(map(tuple, counts.transition_counts().collect())) == [(1, 2, 1), (2, 4, 1)]
+    for _ in range(2):
+        counts.add_chunks(spark.createDataFrame(late, fields), 1)
+        assert sorted(map(tuple, counts.transition_counts().collect())) == [(1, 3, 1), (2, 5, 1), (3, 2, 1), (5, 4, 1)]
+
+
 def test_transitions_with_late_rows(spark, tmp_path):
     actions = golden(spark)
     landing = str(tmp_path / "landing")
