@@ -36,7 +36,7 @@ from clicktrail.llm.text_hashes import MULTIPLIER, mix, prefix_sums, span_hashes
 
 SPACE = "▁"
 # Characters that are encoded, and pieces that are decoded, at a time.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 19
 BATCH_PIECES = 1 << 19
 # Upper word lengths, in characters, of the groups that are merged side by side.
 GROUP_LENGTHS = (2, 4, 6, 8, 10, 12, 14, 16, 20, 24, 32, 48)
