@@ -23,7 +23,7 @@ from clicktrail.streaming.aggregates import (
 )
 from clicktrail.streaming.ingest import StreamIngest
 from clicktrail.streaming.results import VersionedResult
-from clicktrail.streaming.sessions import StreamTransitionCounts
+from clicktrail.streaming.sessions import SeenRows, StreamTransitionCounts
 from clicktrail.streaming.sources import action_stream, log_line_stream
 
 from .logs import GOLDEN_LOG, action_line, lines_frame
@@ -158,6 +158,29 @@ def test_transitions_after_every_batch(spark, tmp_path):
     assert {(r.from_page, r.to_page): r.transitions for r in counts.transition_counts().collect()} == again
 
 
+def test_small_batches_take_few_tasks(spark, tmp_path):
+    """A small micro-batch isn't spread over all shuffle partitions."""
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    lines = [action_line(session=f"s{i}", page=i % 3, time="2024-03-01 10:00:00") for i in range(100)]
+    rows = typed_rows(lines_frame(spark, lines)).withColumn("seq", F.col("line_no"))
+    land(rows.select(*ACTIONS.fieldNames()), str(tmp_path / "landing"), 1)
+    counts = StreamTransitionCounts(spark, str(tmp_path / "state"))
+    counts.run(action_stream(spark, str(tmp_path / "landing")))
+    assert counts.ends.read().count() == 100
+    assert len(counts.ends.read().inputFiles()) < 10
+
+
+def test_seen_rows_stay_in_few_folders(spark, tmp_path):
+    """Rows of all micro-batches are kept once, also when one is run again after the older rows were merged."""
+    seen = SeenRows(spark, str(tmp_path), slots=3)
+    for version in range(8):
+        rows = spark.createDataFrame([("s", "10", "10:00", version, 1)], "session string, chunk string, action_time string, seq long, page_id long")
+        for _ in range(2):
+            assert [(r.seq, r.arrived) for r in seen.add(rows, version).collect()] == [(version, version)]
+            assert sorted(r.seq for r in seen.before(version).collect()) == list(range(version))
+    assert len(os.listdir(tmp_path / "recent")) == 3
+
+
 def test_result_versions_take_turns(spark, tmp_path):
     result = VersionedResult(spark, str(tmp_path), T.StructType([T.StructField("n", T.LongType())]), slots=3)
     assert result.latest_version() is None and result.read().count() == 0
