@@ -47,11 +47,10 @@ def order_key() -> Column:
 
 def ingest_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """All lines classified, with `seq` (file, line), the partition value and the columns in `keep`."""
-    log_date = F.regexp_replace("date", "\ufeff", "")
-    folder = F.when(calendar_date(log_date).isNotNull(), log_date).otherwise(F.lit(NO_DATE))
-    return classify_lines(lines, keep).withColumns(
-        {"seq": order_key(), PARTITION_COLUMN: F.when(F.col("status") == ACCEPTED, folder)}
-    )
+    log_date = F.replace("date", F.lit("\ufeff"), F.lit(""))
+    rows = classify_lines(lines, keep).withColumns({"seq": order_key(), PARTITION_COLUMN: log_date})
+    folder = F.when(calendar_date(PARTITION_COLUMN).isNotNull(), F.col(PARTITION_COLUMN)).otherwise(F.lit(NO_DATE))
+    return rows.withColumn(PARTITION_COLUMN, F.when(F.col("status") == ACCEPTED, folder))
 
 
 def typed_rows(lines: DataFrame) -> DataFrame:

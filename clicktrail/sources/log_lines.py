@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.fields import is_strict_long, strict_long
+from clicktrail.functions.fields import strict_long
 from clicktrail.operators.ranking import totals_before
 from clicktrail.schema import ACTION_FIELDS, INTEGER_FIELDS
 
@@ -35,29 +35,34 @@ def line_fields(line: str | Column = "line") -> Column:
     return F.split(F.col(line) if isinstance(line, str) else line, "_", -1)
 
 
-def failure_reason(parts: Column) -> Column:
-    """The first reason a split line fails, or NULL for a valid line: `fields`
-    for fewer than 13 fields, else the name of the first integer field (in log
-    order) that is not a strict 64-bit integer."""
-    reason = F.when(F.size(parts) < FIELD_COUNT, F.lit(TOO_FEW_FIELDS))
-    for position, name in sorted(INTEGER_FIELDS.items()):
-        reason = reason.when(~is_strict_long(F.get(parts, position)), F.lit(name))
+def failure_reason() -> Column:
+    """The first reason a line with `_parts` and integer values fails, or NULL
+    for a valid line: `fields` for fewer than 13 fields, else the name of the
+    first integer field (in log order) that is not a strict 64-bit integer."""
+    reason = F.when(F.size("_parts") < FIELD_COUNT, F.lit(TOO_FEW_FIELDS))
+    for _, name in sorted(INTEGER_FIELDS.items()):
+        reason = reason.when(F.col(f"_{name}").isNull(), F.lit(name))
     return reason
 
 
-def typed_fields(parts: Column) -> list[Column]:
-    """The 13 fields of a valid split line, integers as BIGINT, text as written."""
-    cols = []
-    for position, name in enumerate(ACTION_FIELDS):
-        value = F.get(parts, position)
-        cols.append((strict_long(value) if position in INTEGER_FIELDS else value).alias(name))
-    return cols
+def typed_fields() -> list[Column]:
+    """The 13 fields of a line from `validated_lines`, integers as BIGINT, text as written."""
+    return [
+        (F.col(f"_{name}") if position in INTEGER_FIELDS else F.get("_parts", F.lit(position))).alias(name)
+        for position, name in enumerate(ACTION_FIELDS)
+    ]
 
 
 def validated_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """The lines with their split fields (`_parts`) and failure `reason`."""
-    parts = line_fields(line_col)
-    return lines.withColumn("_parts", parts).withColumn("reason", failure_reason(F.col("_parts")))
+    """The lines with their split fields (`_parts`), the value of each integer
+    field (`_user_id` and so on, NULL if the text isn't one) and failure `reason`.
+
+    Each step is a projection of its own, so that Spark splits a line and
+    checks an integer once, however many columns use them.
+    """
+    split = lines.withColumn("_parts", line_fields(line_col))
+    values = {f"_{name}": strict_long(F.get("_parts", F.lit(position))) for position, name in INTEGER_FIELDS.items()}
+    return split.withColumns(values).withColumn("reason", failure_reason())
 
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -65,22 +70,20 @@ ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line with its `status` (accepted or quarantined), its `reason`, its
-    typed fields, and its text when quarantined, all from one projection.
+    typed fields, and its text when quarantined.
 
-    One projection and no filter, so the line is split and each integer field
-    checked once per line; writers partition the result by `status` to fill the
-    action table and the quarantine in a single pass.
+    No line is filtered out; writers partition the result by `status` to fill
+    the action table and the quarantine in a single pass.
     """
-    parts = line_fields("line")
-    reason = failure_reason(parts)
-    return lines.select(
+    reason = F.col("reason")
+    return validated_lines(lines).select(
         "file_name",
         "line_no",
         *keep,
         F.when(reason.isNull(), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)).alias("status"),
-        reason.alias("reason"),
+        reason,
         F.when(reason.isNotNull(), F.col("line")).alias("line"),
-        *typed_fields(parts),
+        *typed_fields(),
     )
 
 
@@ -124,14 +127,14 @@ def parse_actions(lines: DataFrame) -> DataFrame:
             )
         )
     )
-    return checked.where(guard).select("file_name", "line_no", *typed_fields(F.col("_parts")))
+    return checked.where(guard).select("file_name", "line_no", *typed_fields())
 
 
 def valid_actions(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The valid lines as typed rows; malformed lines are left out."""
     checked = validated_lines(lines)
     return checked.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", *typed_fields(F.col("_parts")), *keep
+        "file_name", "line_no", *typed_fields(), *keep
     )
 
 

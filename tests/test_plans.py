@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 
 from clicktrail.plans import reports
+from clicktrail.plans.ingest import ingest_rows
+from clicktrail.schema import INTEGER_FIELDS
 
 from .conftest import data_dir
+from .logs import golden_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -62,6 +65,13 @@ def test_page_conversion_scans_and_shuffles_the_rows_once(no_aqe):
     assert "ReusedExchange" in text
 
 
+def test_ingest_splits_a_line_and_checks_each_field_once(no_aqe):
+    text = plan(ingest_rows(golden_lines(no_aqe)))
+    assert text.count("split(") == 1
+    assert text.count("RLIKE(") == len(INTEGER_FIELDS) + 1  # and the date
+    assert "regexp_replace(" not in text
+
+
 def test_unusable_funnels_are_reported(spark, caplog):
     reports.funnel_steps(spark, data_dir("sf0.001"))
     (message,) = [r.getMessage() for r in caplog.records if "funnels can't be used" in r.getMessage()]
